@@ -1,0 +1,39 @@
+"""Join helpers that broadcast a lookup side only when its size is checked.
+
+A dimension that grows with the business (customers, products) cannot be
+assumed small.  :func:`lookup_join` counts the lookup side first and
+broadcasts it only under a row limit; above it the join is a plain
+shuffle join, where adaptive execution splits hot keys (one best-selling
+product, one busy account) across several tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups at or below this many rows are broadcast to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; stops counting beyond the limit."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_join(
+    left: DataFrame,
+    lookup: DataFrame,
+    on,
+    how: str = "left",
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    small: bool | None = None,
+) -> DataFrame:
+    """Join ``left`` to ``lookup``; broadcast the lookup only when it is proven small.
+
+    ``small`` may be passed when the caller already knows the answer, which
+    skips the count.
+    """
+    if small is None:
+        small = fits_broadcast(lookup, max_rows)
+    return left.join(F.broadcast(lookup) if small else lookup, on, how)

@@ -13,11 +13,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopmarts.plans import build, facts, marts, reports
+from shopmarts.operators import sketches
+from shopmarts.operators.surrogate_key import with_surrogate_key
+from shopmarts.plans import build, catchup, conform, marts, pipeline, quality, reports
 from shopmarts.plans.build import DEFAULT_AS_OF, DEFAULT_RUN_TS, RunParams
 from shopmarts.session import new_work_dir
-from shopmarts.sources.landing import Landing, read_landing
+from shopmarts.operators.high_water import high_water_filter as _above_target_mark
+from shopmarts.operators.upsert import upsert
+from shopmarts.sources.landing import Landing, ingest_extracts, load_seed, read_landing, table_path
+from shopmarts.sources.schemas import CHANNEL_TABLE
 from shopmarts.sources.store import TableStore
 
 FIRST_RUN_CUTOFF = dt.datetime(2025, 7, 1, 0, 0, 0)
@@ -168,5 +174,331 @@ def first_order_cohorts(spark: SparkSession, landing_dir: str) -> DataFrame:
     return reports.first_order_cohorts(_warehouse(spark, landing_dir)["fact_order_items"])
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "dt")]
-_ = facts
+# ------------------------------------------------------------------ data checks
+
+
+def _landing_tables(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
+    return _landing(spark, landing_dir).tables()
+
+
+def _built_tables(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
+    """Run a full refresh into a fresh store; return every table as written."""
+    store = _store(spark, "build")
+    pipeline.full_refresh(spark, _landing(spark, landing_dir), store, DEFAULT_PARAMS)
+    return {n: store.read(n) for n in build.ALL_TABLES}
+
+
+def check_suite(spark: SparkSession, landing_dir: str) -> DataFrame:
+    tables = {**_landing_tables(spark, landing_dir), **_built_tables(spark, landing_dir)}
+    return quality.check_suite(tables)
+
+
+def check_not_null(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return quality.not_null_violations(_landing_tables(spark, landing_dir))
+
+
+def check_unique(spark: SparkSession, landing_dir: str) -> DataFrame:
+    landing = _landing(spark, landing_dir)
+    tables = {**landing.tables(), **build.build_staging(landing)}
+    return quality.unique_violations(tables, list(quality.LANDING_TABLE_NAMES) + list(build.STAGING_TABLES))
+
+
+def check_accepted_values(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return quality.accepted_values_violations(_built_tables(spark, landing_dir))
+
+
+def check_relationships(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return quality.relationship_violations(_built_tables(spark, landing_dir))
+
+
+def source_freshness(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return quality.source_freshness(_landing_tables(spark, landing_dir), DEFAULT_PARAMS.run_ts)
+
+
+def landing_contract_check(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return quality.landing_contract_violations(_landing_tables(spark, landing_dir))
+
+
+def quarantine_unparsed_numbers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    bad = quality.unparsed_numbers(_landing_tables(spark, landing_dir))
+    return _store(spark, "quarantine").write("quarantine_unparsed_numbers", bad)
+
+
+def landing_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return quality.landing_profile(_landing_tables(spark, landing_dir))
+
+
+def current_order_status(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return quality.current_order_status(_landing(spark, landing_dir).orders)
+
+
+def orphan_order_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    landing = _landing(spark, landing_dir)
+    return quality.orphan_order_lines(landing.order_items, landing.orders)
+
+
+def late_arriving_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    landing = _landing(spark, landing_dir)
+    return quality.late_arriving_lines(landing.order_items, landing.orders)
+
+
+# ---------------------------------------------------- two consecutive runs
+
+
+class _TwoRuns:
+    """A first build over rows landed by the cut-off, then a second run's fact.
+
+    Only the tables a job needs are written: the first run's fact, the
+    second run's fact delta and upserted fact; marts are written by callers.
+    """
+
+    def __init__(self, spark: SparkSession, landing_dir: str, label: str):
+        self.spark = spark
+        self.store = _store(spark, label)
+        landing = _landing(spark, landing_dir)
+        self.first = build.build_all(spark, landing.loaded_through(FIRST_RUN_CUTOFF), FIRST_RUN_PARAMS)
+        self.second = build.build_all(spark, landing, DEFAULT_PARAMS)
+        self.fact1 = self.store.write("fact_order_items_run1", self.first["fact_order_items"])
+        delta = pipeline.fact_delta(
+            self.second["stg_order_items"], self.second["stg_orders"], self.second["dim_product"],
+            self.fact1,
+        )
+        self.delta = self.store.write("fact_delta", delta)
+        self.fact2 = self.store.write("fact_order_items", upsert(self.fact1, self.delta, "item_id"))
+
+    def changed_days(self) -> DataFrame:
+        return self.store.write("changed_days", pipeline.changed_days(self.delta, self.fact1))
+
+    def first_mart(self, name: str) -> DataFrame:
+        t = self.first
+        if name == "mart_sales_summary":
+            df = marts.sales_summary(self.fact1, t["dim_customer"], FIRST_RUN_TS)
+        elif name == "mart_product_performance":
+            df = marts.product_performance(self.fact1, t["dim_product"], FIRST_RUN_TS)
+        else:
+            df = marts.customer_lifetime(self.fact1, t["dim_customer"], FIRST_RUN_AS_OF, FIRST_RUN_TS)
+        return self.store.write(f"{name}_run1", df)
+
+
+def fact_incremental(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return _TwoRuns(spark, landing_dir, "fact_incremental").fact2
+
+
+def sales_summary_delta(spark: SparkSession, landing_dir: str) -> DataFrame:
+    r = _TwoRuns(spark, landing_dir, "sales_summary_delta")
+    out = pipeline.sales_summary_delta(
+        r.first_mart("mart_sales_summary"), r.fact2, r.second["dim_customer"], DEFAULT_PARAMS
+    )
+    return r.store.write("mart_sales_summary", out)
+
+
+def product_performance_delta(spark: SparkSession, landing_dir: str) -> DataFrame:
+    r = _TwoRuns(spark, landing_dir, "product_performance_delta")
+    out = pipeline.product_performance_delta(
+        r.first_mart("mart_product_performance"), r.fact2, r.second["dim_product"], DEFAULT_PARAMS
+    )
+    return r.store.write("mart_product_performance", out)
+
+
+def customer_lifetime_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+    r = _TwoRuns(spark, landing_dir, "customer_lifetime_refresh")
+    out = pipeline.customer_lifetime_refresh(
+        r.first_mart("mart_customer_lifetime"), r.fact2, r.second["dim_customer"], DEFAULT_PARAMS
+    )
+    return r.store.write("mart_customer_lifetime", out)
+
+
+def sales_summary_recompute(spark: SparkSession, landing_dir: str) -> DataFrame:
+    r = _TwoRuns(spark, landing_dir, "sales_summary_recompute")
+    out = pipeline.sales_summary_recompute(
+        r.first_mart("mart_sales_summary"), r.fact2, r.changed_days(), r.second["dim_customer"],
+        DEFAULT_PARAMS,
+    )
+    return r.store.write("mart_sales_summary", out)
+
+
+def product_performance_recompute(spark: SparkSession, landing_dir: str) -> DataFrame:
+    r = _TwoRuns(spark, landing_dir, "product_performance_recompute")
+    out = pipeline.product_performance_recompute(
+        r.first_mart("mart_product_performance"), r.fact2, r.changed_days(), r.second["dim_product"],
+        DEFAULT_PARAMS,
+    )
+    return r.store.write("mart_product_performance", out)
+
+
+def check_composite_key(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from shopmarts.operators.checks import duplicate_keys
+
+    return duplicate_keys(product_performance_delta(spark, landing_dir), ["product_id", "date_key"])
+
+
+def reconcile_incremental_marts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    r = _TwoRuns(spark, landing_dir, "reconcile")
+    incremental = r.store.write(
+        "mart_sales_summary_delta",
+        pipeline.sales_summary_delta(
+            r.first_mart("mart_sales_summary"), r.fact2, r.second["dim_customer"], DEFAULT_PARAMS
+        ),
+    )
+    full = marts.sales_summary(r.fact2, r.second["dim_customer"], DEFAULT_PARAMS.run_ts)
+    return reconcile_sales_summaries(full, incremental)
+
+
+def reconcile_sales_summaries(full: DataFrame, incremental: DataFrame) -> DataFrame:
+    """Grains where two sales summaries disagree on orders or net revenue."""
+    grain = marts.SALES_GRAIN
+
+    def totals(df: DataFrame, side: str) -> DataFrame:
+        return df.groupBy(*grain).agg(
+            F.sum("total_orders").cast("bigint").alias(f"{side}_orders"),
+            F.sum("total_net_revenue").cast("decimal(38,4)").alias(f"{side}_net"),
+            F.lit(True).alias(f"{side}_present"),
+        )
+
+    a, b = totals(full, "full"), totals(incremental, "incremental")
+    cond = None
+    for k in grain:
+        c = a[k].eqNullSafe(b[k])
+        cond = c if cond is None else cond & c
+    joined = a.join(b, cond, "full_outer")
+    # Null-safe full outer join: take each grain value from the side that holds the row.
+    keys = [F.when(a["full_present"].isNotNull(), a[k]).otherwise(b[k]).alias(k) for k in grain]
+    status = (
+        F.when(b["incremental_present"].isNull(), F.lit("missing_in_incremental"))
+        .when(a["full_present"].isNull(), F.lit("extra_in_incremental"))
+        .when(
+            ~a["full_orders"].eqNullSafe(b["incremental_orders"])
+            | ~a["full_net"].eqNullSafe(b["incremental_net"]),
+            F.lit("different"),
+        )
+    )
+    return joined.select(
+        *keys, "full_orders", "incremental_orders", "full_net", "incremental_net", status.alias("status")
+    ).filter(F.col("status").isNotNull())
+
+
+# Backfill window used by the backfill job.
+BACKFILL_FIRST_DAY = 20250101
+BACKFILL_LAST_DAY = 20250331
+
+
+def mart_backfill_days(spark: SparkSession, landing_dir: str) -> DataFrame:
+    tables = _warehouse(spark, landing_dir)
+    store = _store(spark, "backfill")
+    fact = store.write("fact_order_items", tables["fact_order_items"])
+    early = fact.filter(F.col("_loaded_at") <= F.lit(FIRST_RUN_CUTOFF).cast("timestamp_ntz"))
+    target = store.write(
+        "mart_sales_summary_before", marts.sales_summary(early, tables["dim_customer"], FIRST_RUN_TS)
+    )
+    out = backfill_days(
+        target, fact, tables["dim_customer"], BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY, DEFAULT_PARAMS
+    )
+    return store.write("mart_sales_summary", out)
+
+
+def backfill_days(
+    target: DataFrame, fact: DataFrame, dim_customer: DataFrame, first_day: int, last_day: int,
+    params: RunParams,
+) -> DataFrame:
+    """Rebuild the sales summary for ``first_day..last_day`` (date keys) from the whole fact."""
+    in_range = (F.col("date_key") >= first_day) & (F.col("date_key") <= last_day)
+    rebuilt = marts.sales_summary(fact.filter(in_range), dim_customer, params.run_ts)
+    kept = target.filter(F.col("date_key").isNull() | ~in_range)
+    return kept.unionByName(rebuilt)
+
+
+def high_water_filter(spark: SparkSession, landing_dir: str) -> DataFrame:
+    items = build.build_staging(_landing(spark, landing_dir))["stg_order_items"]
+    target = items.filter(F.col("_loaded_at") <= F.lit(FIRST_RUN_CUTOFF).cast("timestamp_ntz"))
+    return _above_target_mark(items, target)
+
+
+def upsert_single_key(spark: SparkSession, landing_dir: str) -> DataFrame:
+    customers = build.build_staging(_landing(spark, landing_dir))["stg_customers"]
+    cut = F.lit(FIRST_RUN_CUTOFF).cast("timestamp_ntz")
+    return upsert(customers.filter(F.col("_loaded_at") <= cut), customers.filter(F.col("_loaded_at") > cut), "customer_id")
+
+
+def upsert_composite_key(spark: SparkSession, landing_dir: str) -> DataFrame:
+    tables = _warehouse(spark, landing_dir)
+    store = _store(spark, "upsert_composite_key")
+    fact = store.write("fact_order_items", tables["fact_order_items"])
+    cut = F.lit(FIRST_RUN_CUTOFF).cast("timestamp_ntz")
+    target = marts.sales_summary(fact.filter(F.col("_loaded_at") <= cut), tables["dim_customer"], DEFAULT_PARAMS.run_ts)
+    delta = marts.sales_summary(fact.filter(F.col("_loaded_at") > cut), tables["dim_customer"], DEFAULT_PARAMS.run_ts)
+    return upsert(target, delta, marts.SALES_GRAIN)
+
+
+# ------------------------------------------------------------------- pipelines
+
+
+def full_refresh_build(spark: SparkSession, landing_dir: str) -> DataFrame:
+    store = _store(spark, "full_refresh")
+    return pipeline.full_refresh(spark, _landing(spark, landing_dir), store, DEFAULT_PARAMS)
+
+
+def _after_first_build(spark: SparkSession, landing_dir: str, label: str):
+    store = _store(spark, label)
+    landing = _landing(spark, landing_dir)
+    pipeline.full_refresh(spark, landing.loaded_through(FIRST_RUN_CUTOFF), store, FIRST_RUN_PARAMS)
+    return store, landing
+
+
+def incremental_build(spark: SparkSession, landing_dir: str) -> DataFrame:
+    store, landing = _after_first_build(spark, landing_dir, "incremental_build")
+    return pipeline.incremental(spark, landing, store, DEFAULT_PARAMS, mode="delta")
+
+
+def incremental_build_recompute(spark: SparkSession, landing_dir: str) -> DataFrame:
+    store, landing = _after_first_build(spark, landing_dir, "incremental_build_recompute")
+    return pipeline.incremental(spark, landing, store, DEFAULT_PARAMS, mode="recompute")
+
+
+def rerun_after_interruption(spark: SparkSession, landing_dir: str) -> DataFrame:
+    store, landing = _after_first_build(spark, landing_dir, "rerun_after_interruption")
+    pipeline.incremental(spark, landing, store, DEFAULT_PARAMS, mode="recompute", stop_after="fact")
+    return pipeline.incremental(spark, landing, store, DEFAULT_PARAMS, mode="recompute")
+
+
+# ------------------------------------------------------- keys, replay, sketches
+
+
+def fact_surrogate_key(spark: SparkSession, landing_dir: str) -> DataFrame:
+    fact = _written_fact(spark, landing_dir, "surrogate_key")[2]
+    return with_surrogate_key(fact, "order_item_sk", last_key=0)
+
+
+def incremental_catchup(spark: SparkSession, landing_dir: str) -> DataFrame:
+    fact = catchup.catchup_fact(_landing(spark, landing_dir))
+    return _store(spark, "catchup").write("fact_order_items", fact)
+
+
+def approx_daily_distinct_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return sketches.approx_daily_distinct_counts(_warehouse(spark, landing_dir)["fact_order_items"])
+
+
+def approx_order_value_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return sketches.approx_order_value_quantiles(_warehouse(spark, landing_dir)["fact_order_items"])
+
+
+def heavy_hitter_products(spark: SparkSession, landing_dir: str) -> DataFrame:
+    fact = _written_fact(spark, landing_dir, "heavy_hitters")[2]
+    return sketches.heavy_hitters(fact, "product_id", min_share=0.01)
+
+
+def conform_declared_types(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return conform.conform_sales_summary(_warehouse(spark, landing_dir)["mart_sales_summary"])
+
+
+# ------------------------------------------------------------ seed and ingest
+
+
+def seed_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+    lookup = load_seed(spark, table_path(landing_dir, CHANNEL_TABLE), fmt="parquet")
+    return _store(spark, "seed").write("channel_lookup", lookup)
+
+
+def landing_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    extracts = _landing_tables(spark, landing_dir)
+    out = new_work_dir(spark, "landing")
+    return ingest_extracts(spark, extracts, out, DEFAULT_PARAMS.run_ts, reject_dir=f"{out}/_rejected")

@@ -25,6 +25,7 @@ from shopmarts.operators.upsert import upsert
 from shopmarts.sources.landing import Landing, ingest_extracts, load_seed, read_landing, table_path
 from shopmarts.sources.schemas import CHANNEL_TABLE
 from shopmarts.sources.store import TableStore
+from shopmarts.streaming import jobs as streaming
 
 FIRST_RUN_CUTOFF = dt.datetime(2025, 7, 1, 0, 0, 0)
 FIRST_RUN_TS = dt.datetime(2025, 7, 1, 12, 0, 0)
@@ -502,3 +503,37 @@ def landing_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
     extracts = _landing_tables(spark, landing_dir)
     out = new_work_dir(spark, "landing")
     return ingest_extracts(spark, extracts, out, DEFAULT_PARAMS.run_ts, reject_dir=f"{out}/_rejected")
+
+
+# --------------------------------------------------------------------- streams
+
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    work = new_work_dir(spark, label)
+    return work, f"{work}/_checkpoints"
+
+
+def stream_landing_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    work, ckpt = _stream_dirs(spark, "stream_landing_ingest")
+    return streaming.stream_landing_ingest(
+        spark, landing_dir, f"{work}/landing", ckpt, DEFAULT_PARAMS.run_ts
+    )
+
+
+def stream_fact_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
+    work, ckpt = _stream_dirs(spark, "stream_fact")
+    return streaming.stream_fact_order_items(
+        spark, landing_dir, _landing(spark, landing_dir), f"{work}/fact", ckpt, DEFAULT_PARAMS.run_ts
+    )
+
+
+def stream_sales_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    work, ckpt = _stream_dirs(spark, "stream_sales_summary")
+    return streaming.stream_sales_summary(
+        spark, landing_dir, _landing(spark, landing_dir), work, ckpt, DEFAULT_PARAMS.run_ts
+    )
+
+
+def stream_load_volume(spark: SparkSession, landing_dir: str) -> DataFrame:
+    work, ckpt = _stream_dirs(spark, "stream_load_volume")
+    return streaming.stream_load_volume(spark, landing_dir, work, ckpt)

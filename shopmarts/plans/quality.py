@@ -101,19 +101,99 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def check_suite(tables: dict[str, DataFrame]) -> DataFrame:
-    """Run every declared check; one row per check with its failures and status."""
+    """Run every declared check; one row per check with its failures and status.
+
+    Not-null checks take one aggregate per table.  All unique checks share
+    one shuffle, as do all accepted-values checks and all relationship
+    checks: each family's columns are stacked as ``(check, value)`` rows and
+    grouped or anti-joined together.
+    """
     parts = [checks.not_null_summary(tables[t], t, cols) for t, cols in NOT_NULL.items()]
-    parts += [checks.unique_summary(tables[t], t, c) for t, c in UNIQUE.items()]
-    parts += [checks.accepted_values_summary(tables[t], t, c, v) for t, c, v in ACCEPTED_VALUES]
-    parts += [
-        checks.relationships_summary(tables[ct], ct, c, tables[pt], pc)
-        for ct, c, pt, pc in RELATIONSHIPS
-    ]
+    parts.append(_stacked_unique(tables))
+    parts.append(_stacked_accepted(tables))
+    parts.append(_stacked_relationships(tables))
     return checks.with_status(_union(parts)).select(
         "table_name", "column_name", "check_name", "failures", "status"
     )
 
 
+def _catalogue(entries: list[tuple[str, str]], check_name: str, spark) -> DataFrame:
+    return spark.createDataFrame(
+        [(t, c, check_name) for t, c in entries], "table_name string, column_name string, check_name string"
+    )
+
+
+def _with_zero_failures(found: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """One row per catalogue entry: its failure count, 0 when nothing failed."""
+    return catalogue.join(F.broadcast(found), ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "check_name",
+        F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
+    )
+
+
+def _stacked(tables: dict[str, DataFrame], entries: list[tuple[str, str]]) -> DataFrame:
+    """Non-NULL values of several columns stacked as (table_name, column_name, value)."""
+    return _union(
+        [
+            tables[t].select(
+                F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                F.col(c).cast("string").alias("value"),
+            ).filter(F.col("value").isNotNull())
+            for t, c in entries
+        ]
+    )
+
+
+def _stacked_unique(tables: dict[str, DataFrame]) -> DataFrame:
+    entries = list(UNIQUE.items())
+    dup = (
+        _stacked(tables, entries)
+        .groupBy("table_name", "column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") > 1)
+        .groupBy("table_name", "column_name")
+        .agg(F.count(F.lit(1)).alias("failures"))
+    )
+    spark = next(iter(tables.values())).sparkSession
+    return _with_zero_failures(dup, _catalogue(entries, "unique", spark))
+
+
+def _stacked_accepted(tables: dict[str, DataFrame]) -> DataFrame:
+    parts = []
+    for t, c, vals in ACCEPTED_VALUES:
+        col = F.col(c)
+        parts.append(
+            tables[t].filter(col.isNotNull() & ~col.isin(*vals)).select(
+                F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                col.cast("string").alias("value"),
+            )
+        )
+    bad = _union(parts).groupBy("table_name", "column_name").agg(
+        F.count_distinct("value").alias("failures")
+    )
+    spark = next(iter(tables.values())).sparkSession
+    return _with_zero_failures(bad, _catalogue([(t, c) for t, c, _ in ACCEPTED_VALUES], "accepted_values", spark))
+
+
+def _stacked_relationships(tables: dict[str, DataFrame]) -> DataFrame:
+    children = _stacked(tables, [(ct, c) for ct, c, _, _ in RELATIONSHIPS])
+    parents = _union(
+        [
+            tables[pt].select(
+                F.lit(ct).alias("table_name"), F.lit(c).alias("column_name"),
+                F.col(pc).cast("string").alias("value"),
+            ).filter(F.col("value").isNotNull())
+            for ct, c, pt, pc in RELATIONSHIPS
+        ]
+    ).distinct()
+    orphans = children.join(parents, ["table_name", "column_name", "value"], "left_anti")
+    found = orphans.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("failures"))
+    spark = next(iter(tables.values())).sparkSession
+    return _with_zero_failures(
+        found, _catalogue([(ct, c) for ct, c, _, _ in RELATIONSHIPS], "relationships", spark)
+    )
+
+
 def not_null_violations(landing: dict[str, DataFrame]) -> DataFrame:
     """One row per landing row and declared column that is NULL."""
     parts = []

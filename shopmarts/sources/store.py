@@ -22,7 +22,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _LOG_SCHEMA = (
     "seq long, kind string, run_id string, name string, path string, row_count long, status string"
@@ -33,6 +32,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: list[tuple] | None = None
+        self._counts: dict[str, int] = {}
 
     # ------------------------------------------------------------------ log
     @property
@@ -40,10 +41,18 @@ class TableStore:
         return f"{self.root}/_commits"
 
     def _append_log(self, kind, run_id, name, path, row_count, status) -> None:
-        row = [(time.time_ns(), kind, run_id, name, path, row_count, status)]
-        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").json(
+        entry = (time.time_ns(), kind, run_id, name, path, row_count, status)
+        self._load_entries()
+        self.spark.createDataFrame([entry], _LOG_SCHEMA).coalesce(1).write.mode("append").json(
             self.log_path
         )
+        self._entries.append(entry)
+
+    def _load_entries(self) -> list[tuple]:
+        """The log's rows, read once per store object and then kept in step with appends."""
+        if self._entries is None:
+            self._entries = [tuple(r) for r in self.log().collect()]
+        return self._entries
 
     def log(self) -> DataFrame:
         """All commit-log rows; empty when nothing was committed yet."""
@@ -55,14 +64,12 @@ class TableStore:
             raise
 
     def _latest(self, kind: str, name: str):
-        rows = (
-            self.log()
-            .filter((F.col("kind") == kind) & (F.col("name") == name))
-            .orderBy(F.col("seq").desc())
-            .limit(1)
-            .collect()
-        )
-        return rows[0] if rows else None
+        rows = [e for e in self._load_entries() if e[1] == kind and e[3] == name]
+        if not rows:
+            return None
+        seq, kind, run_id, name, path, row_count, status = max(rows, key=lambda e: e[0])
+        return {"seq": seq, "kind": kind, "run_id": run_id, "name": name, "path": path,
+                "row_count": row_count, "status": status}
 
     # --------------------------------------------------------------- tables
     def current_path(self, name: str) -> str | None:
@@ -89,34 +96,26 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        out = self.spark.read.parquet(path)
-        self._append_log("table", run_id, name, path, out.count(), "committed")
-        return out
+        self._append_log("table", run_id, name, path, None, "committed")
+        return self.spark.read.parquet(path)
 
     def row_count(self, name: str) -> int | None:
-        row = self._latest("table", name)
-        return int(row["row_count"]) if row else None
+        """Rows in the current version of ``name`` (counted once, then remembered)."""
+        path = self.current_path(name)
+        if path is None:
+            return None
+        if path not in self._counts:
+            self._counts[path] = self.spark.read.parquet(path).count()
+        return self._counts[path]
 
     # ---------------------------------------------------------------- steps
     def mark_step(self, run_id: str, step: str, status: str = "done") -> None:
         self._append_log("step", run_id, step, "", None, status)
 
     def steps_of(self, run_id: str) -> set[str]:
-        rows = (
-            self.log()
-            .filter((F.col("kind") == "step") & (F.col("run_id") == run_id))
-            .select("name")
-            .collect()
-        )
-        return {r["name"] for r in rows}
+        return {e[3] for e in self._load_entries() if e[1] == "step" and e[2] == run_id}
 
     def last_run(self) -> str | None:
         """The run id of the newest step mark, if any."""
-        rows = (
-            self.log()
-            .filter(F.col("kind") == "step")
-            .orderBy(F.col("seq").desc())
-            .limit(1)
-            .collect()
-        )
-        return rows[0]["run_id"] if rows else None
+        steps = [e for e in self._load_entries() if e[1] == "step"]
+        return max(steps, key=lambda e: e[0])[2] if steps else None

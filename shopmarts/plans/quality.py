@@ -387,12 +387,27 @@ def landing_profile(landing: dict[str, DataFrame]) -> DataFrame:
 
 
 def current_order_status(lnd_orders: DataFrame) -> DataFrame:
-    """Latest landed status per order (NULL load times oldest; ties: greatest status)."""
-    latest = F.max(F.struct(F.col("_loaded_at"), F.col("status"))).alias("latest")
+    """Latest landed status per order (NULL load times oldest; ties: greatest status).
+
+    The ordering key holds no NULL fields, so the comparison never depends
+    on how NULLs inside a struct are ordered.
+    """
+    key = F.struct(
+        F.col("_loaded_at").isNotNull().alias("has_ts"),
+        F.coalesce(F.col("_loaded_at"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")).alias("ts"),
+        F.col("status").isNotNull().alias("has_status"),
+        F.coalesce(F.col("status"), F.lit("")).alias("status_text"),
+    )
+    latest = F.max(key).alias("latest")
     return (
         lnd_orders.groupBy("order_id")
-        .agg(latest, F.count(F.lit(1)).alias("versions"))
-        .select("order_id", "latest.status", "latest._loaded_at", "versions")
+        .agg(latest, F.max("_loaded_at").alias("_loaded_at"), F.count(F.lit(1)).alias("versions"))
+        .select(
+            "order_id",
+            F.when(F.col("latest.has_status"), F.col("latest.status_text")).alias("status"),
+            "_loaded_at",
+            "versions",
+        )
     )
 
 

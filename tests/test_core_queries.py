@@ -28,6 +28,19 @@ CORE = [
     "sales_by_channel_type",
     "rfm_segment_summary",
     "first_order_cohorts",
+    "dim_date",
+    "seed_load",
+    "check_not_null",
+    "check_unique",
+    "source_freshness",
+    "landing_contract_check",
+    "quarantine_unparsed_numbers",
+    "landing_profile",
+    "current_order_status",
+    "orphan_order_lines",
+    "late_arriving_lines",
+    "high_water_filter",
+    "upsert_single_key",
 ]
 
 

@@ -11,8 +11,10 @@ takes only lines above its load-time high-water mark (upserted on
     runs keeps only the newer totals and ranks cover new rows only.
 ``recompute`` (default)
     Every day touched by a new or replaced fact row -- NULL included -- is
-    rebuilt from the whole fact and replaced as a whole day, so the marts
-    always equal a full build.
+    rebuilt from the whole fact and replaced as a whole day.  Days holding
+    rows of a customer whose segment changed (sales summary) or of a
+    product whose name or categories changed (product performance) are
+    rebuilt too, so the marts always equal a full build over the fact.
 
 Each step is committed separately and marked in the store's log.  A run
 restarted with the same ``run_id`` skips finished steps and rebuilds the
@@ -35,6 +37,12 @@ from shopmarts.sources.store import TableStore
 
 CHANGED_DAYS = "_changed_days"
 FACT_DELTA = "_fact_delta"
+CHANGED_CUSTOMERS = "_changed_customers"
+CHANGED_PRODUCTS = "_changed_products"
+
+# Dimension attributes each daily mart groups by.
+CUSTOMER_ATTRIBUTES = ["segment"]
+PRODUCT_ATTRIBUTES = ["name", "category", "sub_category"]
 
 
 def _counts(spark: SparkSession, store: TableStore, names=ALL_TABLES) -> DataFrame:
@@ -55,6 +63,23 @@ def write_staging_and_dimensions(
     return written
 
 
+def changed_members(old: DataFrame | None, new: DataFrame, key: str, attributes: list[str]) -> DataFrame:
+    """Keys whose rows (as a multiset of ``attributes``) differ between two dimension builds."""
+    cols = [key] + attributes
+    if old is None:
+        return new.select(key).filter(F.col(key).isNotNull()).distinct()
+    a, b = old.select(*cols), new.select(*cols)
+    return (
+        a.exceptAll(b).unionByName(b.exceptAll(a)).select(key)
+        .filter(F.col(key).isNotNull()).distinct()
+    )
+
+
+def days_of_members(fact: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Distinct ``date_key`` values (NULL included) of fact rows of the given members."""
+    return fact.join(members, key, "left_semi").select("date_key").distinct()
+
+
 def _lookups_small(tables: dict[str, DataFrame]) -> dict[str, bool]:
     return {
         "products": fits_broadcast(tables["dim_product"]),
@@ -212,7 +237,18 @@ def incremental(
     if "dimensions" in done:
         tables = {n: store.read(n) for n in build.STAGING_TABLES + build.DIMENSION_TABLES}
     else:
+        previous = {n: store.read(n) for n in ("dim_customer", "dim_product")}
         tables = write_staging_and_dimensions(spark, landing, store, params, run_id)
+        store.write(
+            CHANGED_CUSTOMERS,
+            changed_members(previous["dim_customer"], tables["dim_customer"], "customer_id", CUSTOMER_ATTRIBUTES),
+            run_id,
+        )
+        store.write(
+            CHANGED_PRODUCTS,
+            changed_members(previous["dim_product"], tables["dim_product"], "product_id", PRODUCT_ATTRIBUTES),
+            run_id,
+        )
         store.mark_step(run_id, "dimensions")
     small = _lookups_small(tables)
 
@@ -251,12 +287,24 @@ def incremental(
                     small["products"],
                 )
             else:
+                # Days with new or replaced lines, plus days whose groups moved
+                # because a customer's segment or a product's attributes changed.
+                sales_days = store.write(
+                    "_changed_days_sales",
+                    days.unionByName(days_of_members(fact, store.read(CHANGED_CUSTOMERS), "customer_id")).distinct(),
+                    run_id,
+                )
+                product_days = store.write(
+                    "_changed_days_products",
+                    days.unionByName(days_of_members(fact, store.read(CHANGED_PRODUCTS), "product_id")).distinct(),
+                    run_id,
+                )
                 new_marts["mart_sales_summary"] = sales_summary_recompute(
-                    current["mart_sales_summary"], fact, days, tables["dim_customer"], params,
+                    current["mart_sales_summary"], fact, sales_days, tables["dim_customer"], params,
                     small["customers"],
                 )
                 new_marts["mart_product_performance"] = product_performance_recompute(
-                    current["mart_product_performance"], fact, days, tables["dim_product"],
+                    current["mart_product_performance"], fact, product_days, tables["dim_product"],
                     params, small["products"],
                 )
             new_marts["mart_customer_lifetime"] = customer_lifetime_refresh(

@@ -537,3 +537,46 @@ def stream_sales_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
 def stream_load_volume(spark: SparkSession, landing_dir: str) -> DataFrame:
     work, ckpt = _stream_dirs(spark, "stream_load_volume")
     return streaming.stream_load_volume(spark, landing_dir, work, ckpt)
+
+
+# ------------------------------------------------------------ scans and sinks
+
+
+def scan_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return _landing(spark, landing_dir).orders
+
+
+def scan_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return _landing(spark, landing_dir).order_items
+
+
+def scan_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return _landing(spark, landing_dir).customers
+
+
+def scan_products(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return _landing(spark, landing_dir).products
+
+
+def scan_suppliers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return _landing(spark, landing_dir).suppliers
+
+
+def sink_view(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Publish the five staging tables as session views; return the order-line view."""
+    for name, df in build.build_staging(_landing(spark, landing_dir)).items():
+        df.createOrReplaceTempView(name)
+    return spark.table("stg_order_items")
+
+
+def sink_table(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Publish the customer dimension as a table version, replacing the previous one."""
+    return dim_customer(spark, landing_dir)
+
+
+def pipeline_end_to_end(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A scheduled run on an empty store (a full build), then a second run with no new rows."""
+    store = _store(spark, "pipeline")
+    landing = _landing(spark, landing_dir)
+    pipeline.run(spark, landing, store, DEFAULT_PARAMS)
+    return pipeline.run(spark, landing, store, RunParams(dt.datetime(2026, 7, 2, 12), dt.date(2026, 7, 2)))

@@ -317,6 +317,21 @@ def incremental(
     return _counts(spark, store)
 
 
+def run(
+    spark: SparkSession,
+    landing: Landing,
+    store: TableStore,
+    params: RunParams,
+    full: bool = False,
+    mode: str = "recompute",
+) -> DataFrame:
+    """One scheduled run: a full refresh when asked for or when no fact exists yet,
+    otherwise an incremental run.  Returns ``table_name, row_count``."""
+    if full or store.read("fact_order_items") is None:
+        return full_refresh(spark, landing, store, params)
+    return incremental(spark, landing, store, params, mode=mode)
+
+
 def unfinished_runs(store: TableStore) -> DataFrame:
     """Runs whose fact step committed but whose marts did not."""
     steps = store.log().filter(F.col("kind") == "step")
@@ -326,6 +341,7 @@ def unfinished_runs(store: TableStore) -> DataFrame:
 
 
 __all__ = [
+    "run",
     "full_refresh",
     "incremental",
     "fact_delta",

@@ -41,6 +41,8 @@ CORE = [
     "late_arriving_lines",
     "high_water_filter",
     "upsert_single_key",
+    "check_relationships",
+    "check_accepted_values",
 ]
 
 
@@ -52,3 +54,20 @@ def test_matches_reference_on_odd_rows(spark, odd, name):
 @pytest.mark.parametrize("name", ["fact_order_items", "mart_sales_summary", "mart_product_performance"])
 def test_matches_reference_at_sf001(spark, sf001, name):
     assert_same_rows(getattr(jobs, name)(spark, sf001), sf001, reference_sql(name))
+
+
+def test_check_suite_catalogue_and_failures(spark, odd):
+    from shopmarts.plans.quality import check_count
+
+    rows = jobs.check_suite(spark, odd).collect()
+    assert len(rows) == check_count() == 101
+    kinds = {}
+    for r in rows:
+        kinds.setdefault(r["check_name"], []).append(r)
+    assert {k: len(v) for k, v in kinds.items()} == {
+        "not_null": 76, "unique": 16, "accepted_values": 5, "relationships": 4,
+    }
+    # The odd tables break every kind of check at least once.
+    for k, v in kinds.items():
+        assert any(r["status"] == "fail" and r["failures"] > 0 for r in v), k
+    assert all((r["status"] == "pass") == (r["failures"] == 0) for r in rows)

@@ -113,3 +113,29 @@ def test_staging_tables_are_published(two_runs):
     store, _ = two_runs
     for name in STAGING_TABLES:
         assert store.read(name) is not None
+
+
+def test_backfill_replaces_exactly_the_chosen_days(spark, odd):
+    out = jobs.mart_backfill_days(spark, odd)
+    full = jobs.mart_sales_summary(spark, odd)
+    inside = "date_key between 20250101 and 20250331"
+    assert _rows(out.filter(inside), ["_refreshed_at"]) == _rows(full.filter(inside), ["_refreshed_at"])
+    outside = out.filter(f"date_key is null or not ({inside})")
+    assert outside.filter(F.col("_refreshed_at") != F.lit("2025-07-01 12:00:00").cast("timestamp_ntz")).count() == 0
+
+
+def test_reconcile_lists_each_grain_once_with_a_known_status(spark, odd):
+    out = jobs.reconcile_incremental_marts(spark, odd)
+    rows = out.collect()
+    assert rows
+    assert {r["status"] for r in rows} <= {"missing_in_incremental", "extra_in_incremental", "different"}
+    grains = [tuple(r)[:4] for r in rows]
+    assert len(grains) == len(set(grains))
+    for r in rows:
+        if r["status"] == "missing_in_incremental":
+            assert r["incremental_orders"] is None and r["full_orders"] is not None
+
+
+def test_composite_key_check_finds_repeated_product_days(spark, odd):
+    out = jobs.check_composite_key(spark, odd)
+    assert out.count() > 0 and out.filter("occurrences < 2").count() == 0

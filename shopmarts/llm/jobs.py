@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmarts.llm import bpe, exact_dedup, packing, quality
+from shopmarts.llm import bpe, exact_dedup, licenses, ngram_join, packing, passages, pseudonyms, quality, url_filter
 
 END_OF_TEXT = 2
 
@@ -56,3 +56,43 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and quality verdict of each document."""
     docs = table(spark, data_dir, "documents")
     return quality.quality_verdicts(docs, quality.fit_quality_model(docs, table(spark, data_dir, "labels")))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents, with their spans."""
+    return licenses.license_matches(table(spark, data_dir, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal values and secrets replaced by pseudonyms."""
+    return pseudonyms.pseudonymised(table(spark, data_dir, "documents"), pseudonym_key())
+
+
+def pseudonym_key() -> str:
+    """The key named by ``PSEUDONYM_KEY``; without it pseudonyms are the same for everyone."""
+    return os.environ.get("PSEUDONYM_KEY", "unkeyed")
+
+
+#: Which sites to take: a host with its subdomains, and how the path begins.
+SITE_RULES = (
+    url_filter.Rule("allow", "com"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+)
+
+
+def filtered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict for the URL of every page."""
+    return url_filter.judged_urls(table(spark, data_dir, "pages"), SITE_RULES)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of each document."""
+    return ngram_join.similar_groups(table(spark, data_dir, "documents"))
+
+
+def passages_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that several documents share."""
+    return passages.repeated_passages(table(spark, data_dir, "documents"))

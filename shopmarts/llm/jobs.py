@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmarts.llm import bpe, exact_dedup, licenses, ngram_join, packing, passages, pseudonyms, quality, url_filter
+from shopmarts.llm import bpe, exact_dedup, licenses, line_dedup, ngram_join, packing, passages, pseudonyms, quality, url_filter
 
 END_OF_TEXT = 2
 
@@ -96,3 +96,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that several documents share."""
     return passages.repeated_passages(table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without lines that an earlier one already has."""
+    return line_dedup.without_repeated_lines(table(spark, data_dir, "documents"))

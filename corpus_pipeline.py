@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, data_dir)``.  ``run`` applies them in order,
 starting from the table ``documents`` in ``data_dir``, and writes what each one
 keeps, so that a lost executor costs one stage at most.
+
+Stages that drop documents do so by id: rows that share an id stay or go
+together, and rows without one go.
 """
 
 from __future__ import annotations
@@ -30,8 +33,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one of all documents with the same text."""
-    return keep(docs, exact_groups(docs).where("kept"))
+    """Keeps one of all documents with the same text, and one of rows that repeat it under one id."""
+    return keep(docs, exact_groups(docs).where("kept")).dropDuplicates(["doc_id", "text"])
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

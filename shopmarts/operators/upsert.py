@@ -5,8 +5,7 @@ Parquet tables cannot be merged in place, so an upsert is expressed as
 replaced, the rest of the target is kept and nothing is deleted.  The
 result is written as a new table version by the caller.
 
-The delta's distinct keys are broadcast only when their count is checked
-to be small; a large delta falls back to a shuffle join.
+Spark chooses how to join the delta's keys by their size.
 """
 
 from __future__ import annotations
@@ -16,23 +15,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmarts.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
-
 
 def drop_matching(
     target: DataFrame,
     keys_df: DataFrame,
     keys: list[str],
     null_safe: bool = False,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Target rows whose key equals no row of ``keys_df``.
 
     With plain equality a NULL key never matches, so such target rows stay.
     """
     distinct_keys = keys_df.select(*keys).distinct()
-    if fits_broadcast(distinct_keys, max_broadcast_rows):
-        distinct_keys = F.broadcast(distinct_keys)
     renamed = distinct_keys.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
     cond = reduce(
         lambda a, b: a & b,
@@ -51,7 +45,6 @@ def upsert(
     delta: DataFrame,
     keys: str | list[str],
     null_safe: bool = False,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Replace target rows whose key matches a delta row; insert every delta row.
 
@@ -59,7 +52,7 @@ def upsert(
     the same rows as applying it once (for non-NULL keys).
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    kept = drop_matching(target, delta, keys, null_safe, max_broadcast_rows)
+    kept = drop_matching(target, delta, keys, null_safe)
     return kept.unionByName(delta.select(*target.columns))
 
 
@@ -68,12 +61,11 @@ def replace_partitions(
     rebuilt: DataFrame,
     column: str,
     values: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Replace whole slices of ``target``: drop rows whose ``column`` is in ``values``
     (NULL compared as a value) and add ``rebuilt``, which must hold exactly those slices.
     """
     kept = drop_matching(
-        target, values.select(F.col(values.columns[0]).alias(column)), [column], True, max_broadcast_rows
+        target, values.select(F.col(values.columns[0]).alias(column)), [column], True
     )
     return kept.unionByName(rebuilt.select(*target.columns))

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmarts.functions.calendar import CALENDAR_END, CALENDAR_START, calendar_date_key
-from shopmarts.operators.joins import lookup_join
 
 AMOUNT_TYPE = "decimal(38,4)"
 
@@ -63,14 +62,13 @@ def build_fact(
     dim_product: DataFrame,
     calendar_start: dt.date = CALENDAR_START,
     calendar_end: dt.date = CALENDAR_END,
-    products_small: bool | None = None,
 ) -> DataFrame:
     """Attach header, calendar key and product cost to each line; compute the amounts."""
     lines = stg_order_items.select(
         "item_id", "order_id", "product_id", "quantity", "unit_price", "discount_amount", "_loaded_at"
     )
     with_header = lines.join(order_headers(stg_orders), "order_id", "inner")
-    with_cost = lookup_join(with_header, product_costs(dim_product), "product_id", "left", small=products_small)
+    with_cost = with_header.join(product_costs(dim_product), "product_id", "left")
     gross = (F.col("quantity") * F.col("unit_price")).cast(AMOUNT_TYPE)
     net = (gross - F.col("discount_amount")).cast(AMOUNT_TYPE)
     cogs = (F.col("cost_price") * F.col("quantity")).cast(AMOUNT_TYPE)

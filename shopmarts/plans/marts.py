@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from shopmarts.functions.calendar import key_to_date
 from shopmarts.functions.ratios import safe_ratio
-from shopmarts.operators.joins import lookup_join
 from shopmarts.sources.landing import date_literal, ts_literal
 
 AMOUNT_TYPE = "decimal(38,4)"
@@ -76,7 +75,6 @@ def sales_summary(
     fact: DataFrame,
     dim_customer: DataFrame,
     run_ts: dt.datetime,
-    customers_small: bool | None = None,
 ) -> DataFrame:
     """Daily sales by product, customer segment and channel.
 
@@ -84,24 +82,18 @@ def sales_summary(
     (none: NULL), so repeated customers repeat fact rows.
     """
     segments = dim_customer.select("customer_id", F.col("segment").alias("customer_segment"))
-    rows = lookup_join(
-        fact.select(
-            "date_key",
-            "product_id",
-            "customer_id",
-            F.col("channel_key").alias("channel"),
-            "order_id",
-            "quantity",
-            "gross_revenue",
-            "net_revenue",
-            "cost_of_goods",
-            "gross_margin",
-        ),
-        segments,
+    rows = fact.select(
+        "date_key",
+        "product_id",
         "customer_id",
-        "left",
-        small=customers_small,
-    )
+        F.col("channel_key").alias("channel"),
+        "order_id",
+        "quantity",
+        "gross_revenue",
+        "net_revenue",
+        "cost_of_goods",
+        "gross_margin",
+    ).join(segments, "customer_id", "left")
     totals = rows.groupBy(*SALES_GRAIN).agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("quantity").cast("bigint").alias("total_units_sold"),
@@ -191,7 +183,6 @@ def customer_lifetime(
     dim_customer: DataFrame,
     as_of: dt.date,
     run_ts: dt.datetime,
-    customers_small: bool | None = None,
     **thresholds,
 ) -> DataFrame:
     """Lifetime value per customer; aggregated first, then joined to customer attributes."""
@@ -202,7 +193,7 @@ def customer_lifetime(
         ),
     )
     attrs = dim_customer.select("customer_id", "full_name", "segment", "country")
-    joined = lookup_join(t, attrs, "customer_id", "left", small=customers_small)
+    joined = t.join(attrs, "customer_id", "left")
     return joined.select(
         *CUSTOMER_LIFETIME_COLUMNS[:-1], ts_literal(run_ts).alias("_refreshed_at")
     )
@@ -221,21 +212,13 @@ def rank_window() -> Window:
     )
 
 
-def product_day_totals(
-    fact: DataFrame, dim_product: DataFrame, products_small: bool | None = None
-) -> DataFrame:
+def product_day_totals(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     attrs = dim_product.select(
         "product_id", F.col("name").alias("product_name"), "category", "sub_category"
     )
-    rows = lookup_join(
-        fact.select(
-            "product_id", "date_key", "quantity", "net_revenue", "cost_of_goods", "gross_margin"
-        ),
-        attrs,
-        "product_id",
-        "left",
-        small=products_small,
-    )
+    rows = fact.select(
+        "product_id", "date_key", "quantity", "net_revenue", "cost_of_goods", "gross_margin"
+    ).join(attrs, "product_id", "left")
     return rows.groupBy(*PRODUCT_GRAIN).agg(
         F.sum("quantity").cast("bigint").alias("units_sold"),
         _sum("net_revenue").alias("revenue"),
@@ -248,10 +231,9 @@ def product_performance(
     fact: DataFrame,
     dim_product: DataFrame,
     run_ts: dt.datetime,
-    products_small: bool | None = None,
 ) -> DataFrame:
     """Daily product totals with the product's revenue rank in its category and day."""
-    totals = product_day_totals(fact, dim_product, products_small)
+    totals = product_day_totals(fact, dim_product)
     return totals.select(
         *PRODUCT_GRAIN,
         "units_sold",

@@ -1,104 +1,73 @@
 """End-to-end builds into a :class:`~shopmarts.sources.store.TableStore`.
 
 ``full_refresh`` rebuilds every table from landing.  ``incremental`` is the
-scheduled run that follows: staging and dimensions are rebuilt, the fact
-takes only lines above its load-time high-water mark (upserted on
-``item_id``), and the marts are refreshed in one of two modes:
+scheduled run that follows.  Staging tables are views over landing, so filters
+reach its files.  Dimensions are rebuilt.  The fact takes the lines above its
+load-time mark, upserted on ``item_id``, and the marts are refreshed in one of
+two modes:
 
 ``delta``
     The daily marts aggregate only fact rows newer than their last refresh
     and replace matching grain rows.  Cheap, but a group that spans two
     runs keeps only the newer totals and ranks cover new rows only.
 ``recompute`` (default)
-    Every day touched by a new or replaced fact row -- NULL included -- is
-    rebuilt from the whole fact and replaced as a whole day.  Days holding
-    rows of a customer whose segment changed (sales summary) or of a
-    product whose name or categories changed (product performance) are
-    rebuilt too, so the marts always equal a full build over the fact.
-
-Each step is committed separately and marked in the store's log.  A run
-restarted with the same ``run_id`` skips finished steps and rebuilds the
-marts from the changed days its fact step recorded, so no line is lost or
-counted twice.
+    Every day touched by a new or replaced fact row, days without a date
+    included, is rebuilt from the fact.  So are days with rows of a customer
+    or product whose attributes changed.  The marts thus equal a full build.
+
+The fact and the daily marts are kept by month, and a run reads and rewrites
+only months that it touches.
+
+A run can stop anywhere.  Its new fact rows and the days they touch are saved
+before the fact is published.  A mart takes in all days saved, and all
+dimension changes made, since its own last version, whichever run they belong
+to.  So either the same run, restarted, or the next one completes it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmarts.operators.high_water import above_mark, high_water_mark
-from shopmarts.operators.joins import fits_broadcast
 from shopmarts.operators.upsert import replace_partitions, upsert
 from shopmarts.plans import build, facts, marts
-from shopmarts.plans.build import ALL_TABLES, MART_TABLES, RunParams
+from shopmarts.plans.build import ALL_TABLES, DIMENSION_TABLES, FACT_TABLE, STAGING_TABLES, RunParams
 from shopmarts.sources.landing import Landing
-from shopmarts.sources.store import TableStore
-
-CHANGED_DAYS = "_changed_days"
-FACT_DELTA = "_fact_delta"
-CHANGED_CUSTOMERS = "_changed_customers"
-CHANGED_PRODUCTS = "_changed_products"
-
-# Dimension attributes each daily mart groups by.
-CUSTOMER_ATTRIBUTES = ["segment"]
-PRODUCT_ATTRIBUTES = ["name", "category", "sub_category"]
-
+from shopmarts.sources.store import TableStore, month
 
-def _counts(spark: SparkSession, store: TableStore, names=ALL_TABLES) -> DataFrame:
-    rows = [(n, store.row_count(n)) for n in names]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+FACT_DELTA, CHANGED_DAYS = "_fact_delta", "_changed_days"
+DAY = "date_key"
 
-
-def write_staging_and_dimensions(
-    spark: SparkSession, landing: Landing, store: TableStore, params: RunParams, run_id: str
-) -> dict[str, DataFrame]:
-    """Write the five staging tables, then the four dimensions; return them read back."""
-    written: dict[str, DataFrame] = {}
-    for name, df in build.build_staging(landing).items():
-        written[name] = store.write(name, df, run_id)
-        written[name].createOrReplaceTempView(name)
-    for name, df in build.build_dimensions(spark, written, landing, params.run_ts).items():
-        written[name] = store.write(name, df, run_id)
-    return written
-
-
-def changed_members(old: DataFrame | None, new: DataFrame, key: str, attributes: list[str]) -> DataFrame:
-    """Keys whose rows (as a multiset of ``attributes``) differ between two dimension builds."""
-    cols = [key] + attributes
-    if old is None:
-        return new.select(key).filter(F.col(key).isNotNull()).distinct()
-    a, b = old.select(*cols), new.select(*cols)
-    return (
-        a.exceptAll(b).unionByName(b.exceptAll(a)).select(key)
-        .filter(F.col(key).isNotNull()).distinct()
-    )
+#: What each daily mart takes from a dimension: table, key and attributes it groups by.
+MART_ATTRIBUTES = {
+    "mart_sales_summary": ("dim_customer", "customer_id", ["segment"]),
+    "mart_product_performance": ("dim_product", "product_id", ["name", "category", "sub_category"]),
+}
 
 
-def days_of_members(fact: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """Distinct ``date_key`` values (NULL included) of fact rows of the given members."""
-    return fact.join(members, key, "left_semi").select("date_key").distinct()
+def _counts(spark: SparkSession, store: TableStore, staging: dict[str, DataFrame]) -> DataFrame:
+    counted = [
+        (staging[n] if n in staging else store.read(n)).agg(F.lit(n).alias("table_name"), F.count("*").alias("row_count")) for n in ALL_TABLES
+    ]
+    return spark.createDataFrame(reduce(DataFrame.unionAll, counted).collect(), "table_name string, row_count bigint")
 
 
-def _lookups_small(tables: dict[str, DataFrame]) -> dict[str, bool]:
-    return {
-        "products": fits_broadcast(tables["dim_product"]),
-        "customers": fits_broadcast(tables["dim_customer"]),
-    }
+def staging_views(landing: Landing) -> dict[str, DataFrame]:
+    """The five staging tables, also published as session views."""
+    views = build.build_staging(landing)
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return views
 
 
-def _build_marts(fact: DataFrame, tables: dict, params: RunParams, small: dict) -> dict:
-    return {
-        "mart_sales_summary": marts.sales_summary(
-            fact, tables["dim_customer"], params.run_ts, small["customers"]
-        ),
-        "mart_customer_lifetime": marts.customer_lifetime(
-            fact, tables["dim_customer"], params.as_of_date, params.run_ts, small["customers"]
-        ),
-        "mart_product_performance": marts.product_performance(
-            fact, tables["dim_product"], params.run_ts, small["products"]
-        ),
-    }
+def write_dimensions(
+    spark: SparkSession, staging: dict[str, DataFrame], landing: Landing, store: TableStore, params: RunParams, run_id: str
+) -> dict[str, DataFrame]:
+    built = build.build_dimensions(spark, staging, landing, params.run_ts)
+    return {name: store.write(name, df, run_id) for name, df in built.items()}
 
 
 def full_refresh(
@@ -110,111 +79,137 @@ def full_refresh(
 ) -> DataFrame:
     """Rebuild all 13 tables; order: staging, dimensions, fact, marts.
 
-    Returns ``table_name, row_count`` per written table.
+    Returns ``table_name, row_count`` per table.
     """
     run_id = run_id or f"full-{params.run_ts.isoformat()}"
-    tables = write_staging_and_dimensions(spark, landing, store, params, run_id)
-    small = _lookups_small(tables)
-    fact_df = facts.build_fact(
-        tables["stg_order_items"], tables["stg_orders"], tables["dim_product"],
-        products_small=small["products"],
-    )
-    tables["fact_order_items"] = store.write("fact_order_items", fact_df, run_id)
-    store.mark_step(run_id, "fact")
-    for name, df in _build_marts(tables["fact_order_items"], tables, params, small).items():
-        store.write(name, df, run_id)
-    store.mark_step(run_id, "marts")
-    return _counts(spark, store)
+    staging = staging_views(landing)
+    tables = {**staging, **write_dimensions(spark, staging, landing, store, params, run_id)}
+    fact = store.write(FACT_TABLE, build.build_fact(tables), run_id, month_of=DAY)
+    for name, df in build.build_marts(fact, tables, params).items():
+        store.write(name, df, run_id, month_of=DAY if name in MART_ATTRIBUTES else None)
+    return _counts(spark, store, staging)
 
 
 # ------------------------------------------------------------------ incremental
 
 
+def changed_members(old: DataFrame | None, new: DataFrame, key: str, attributes: list[str]) -> DataFrame:
+    """Keys whose rows (as a multiset of ``attributes``) differ between two dimension builds."""
+    cols = [key] + attributes
+    if old is None:
+        return new.select(key).filter(F.col(key).isNotNull()).distinct()
+    sides = old.select(*cols, F.lit(1).alias("side")).unionByName(new.select(*cols, F.lit(-1).alias("side")))
+    return sides.filter(F.col(key).isNotNull()).groupBy(*cols).agg(F.sum("side").alias("more")).filter("more != 0").select(key).distinct()
+
+
+def days_of_members(fact: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Distinct ``date_key`` values (NULL included) of fact rows of the given members."""
+    return fact.join(members, key, "left_semi").select(DAY).distinct()
+
+
 def fact_delta(
-    stg_order_items: DataFrame,
-    stg_orders: DataFrame,
-    dim_product: DataFrame,
-    target_fact: DataFrame | None,
-    products_small: bool | None = None,
+    stg_order_items: DataFrame, stg_orders: DataFrame, dim_product: DataFrame, target_fact: DataFrame | None
 ) -> DataFrame:
     """Fact rows of lines strictly above the target's load-time mark (all lines if none)."""
-    mark = high_water_mark(target_fact)
-    new_lines = above_mark(stg_order_items, mark)
-    return facts.build_fact(new_lines, stg_orders, dim_product, products_small=products_small)
+    new_lines = above_mark(stg_order_items, high_water_mark(target_fact))
+    return facts.build_fact(new_lines, stg_orders, dim_product)
 
 
 def changed_days(delta: DataFrame, target_fact: DataFrame | None) -> DataFrame:
     """``date_key`` values (NULL included) of new fact rows and of the rows they replace."""
-    days = delta.select("date_key")
+    days = delta.select(DAY)
     if target_fact is not None:
-        replaced = target_fact.join(
-            delta.select("item_id").distinct(), "item_id", "left_semi"
-        ).select("date_key")
+        replaced = target_fact.join(delta.select("item_id").distinct(), "item_id", "left_semi").select(DAY)
         days = days.unionByName(replaced)
     return days.distinct()
 
 
-def sales_summary_delta(
-    target_mart: DataFrame, fact: DataFrame, dim_customer: DataFrame, params: RunParams,
-    customers_small: bool | None = None,
-) -> DataFrame:
+def months_of(days: DataFrame) -> list[int]:
+    """The months of some days: one per calendar month at most."""
+    return [r["m"] for r in days.select(month(DAY).alias("m")).distinct().collect()]
+
+
+def sales_summary_delta(target_mart: DataFrame, fact: DataFrame, dim_customer: DataFrame, params: RunParams) -> DataFrame:
     """Aggregate fact rows newer than the mart's last refresh; replace matching grains."""
     new_rows = above_mark(fact, high_water_mark(target_mart, "_refreshed_at"))
-    groups = marts.sales_summary(new_rows, dim_customer, params.run_ts, customers_small)
-    return upsert(target_mart, groups, marts.SALES_GRAIN)
+    return upsert(target_mart, marts.sales_summary(new_rows, dim_customer, params.run_ts), marts.SALES_GRAIN)
 
 
-def product_performance_delta(
-    target_mart: DataFrame, fact: DataFrame, dim_product: DataFrame, params: RunParams,
-    products_small: bool | None = None,
-) -> DataFrame:
+def product_performance_delta(target_mart: DataFrame, fact: DataFrame, dim_product: DataFrame, params: RunParams) -> DataFrame:
     """Aggregate and rank only newer fact rows; replace matching product-days."""
     new_rows = above_mark(fact, high_water_mark(target_mart, "_refreshed_at"))
-    groups = marts.product_performance(new_rows, dim_product, params.run_ts, products_small)
-    return upsert(target_mart, groups, ["product_id", "date_key"])
+    return upsert(target_mart, marts.product_performance(new_rows, dim_product, params.run_ts), ["product_id", DAY])
 
 
 def _on_days(fact: DataFrame, days: DataFrame) -> DataFrame:
     """Fact rows whose ``date_key`` is one of ``days`` (NULL compared as a value).
 
-    The day list is bounded by the calendar (at most one row per calendar day
-    plus NULL), so it is broadcast.
+    The day list has one row per calendar day at most, plus NULL, so it is broadcast.
     """
-    d = F.broadcast(days.select(F.col("date_key").alias("__day")))
-    return fact.join(d, fact["date_key"].eqNullSafe(d["__day"]), "left_semi")
+    d = F.broadcast(days.select(F.col(DAY).alias("__day")))
+    return fact.join(d, fact[DAY].eqNullSafe(d["__day"]), "left_semi")
 
 
 def sales_summary_recompute(
-    target_mart: DataFrame, fact: DataFrame, days: DataFrame, dim_customer: DataFrame,
-    params: RunParams, customers_small: bool | None = None,
+    target_mart: DataFrame, fact: DataFrame, days: DataFrame, dim_customer: DataFrame, params: RunParams
 ) -> DataFrame:
     """Rebuild every changed day from the whole fact and replace those days."""
-    rebuilt = marts.sales_summary(_on_days(fact, days), dim_customer, params.run_ts, customers_small)
-    return replace_partitions(target_mart, rebuilt, "date_key", days)
+    return replace_partitions(target_mart, marts.sales_summary(_on_days(fact, days), dim_customer, params.run_ts), DAY, days)
 
 
 def product_performance_recompute(
-    target_mart: DataFrame, fact: DataFrame, days: DataFrame, dim_product: DataFrame,
-    params: RunParams, products_small: bool | None = None,
+    target_mart: DataFrame, fact: DataFrame, days: DataFrame, dim_product: DataFrame, params: RunParams
 ) -> DataFrame:
     """Rebuild and re-rank every changed day from the whole fact; replace those days."""
-    rebuilt = marts.product_performance(
-        _on_days(fact, days), dim_product, params.run_ts, products_small
-    )
-    return replace_partitions(target_mart, rebuilt, "date_key", days)
+    return replace_partitions(target_mart, marts.product_performance(_on_days(fact, days), dim_product, params.run_ts), DAY, days)
 
 
 def customer_lifetime_refresh(
-    target_mart: DataFrame | None, fact: DataFrame, dim_customer: DataFrame, params: RunParams,
-    customers_small: bool | None = None,
+    target_mart: DataFrame | None, fact: DataFrame, dim_customer: DataFrame, params: RunParams
 ) -> DataFrame:
     """Recompute lifetime value from the whole fact; upsert on ``customer_id``."""
-    fresh = marts.customer_lifetime(
-        fact, dim_customer, params.as_of_date, params.run_ts, customers_small
-    )
+    fresh = marts.customer_lifetime(fact, dim_customer, params.as_of_date, params.run_ts)
     return fresh if target_mart is None else upsert(target_mart, fresh, "customer_id")
 
 
+DELTA = {"mart_sales_summary": sales_summary_delta, "mart_product_performance": product_performance_delta}
+RECOMPUTE = {"mart_sales_summary": sales_summary_recompute, "mart_product_performance": product_performance_recompute}
+
+
+def publish_fact(store: TableStore, tables: dict[str, DataFrame], run_id: str) -> None:
+    """Bring new and re-sent lines into the fact, month by month.
+
+    The new rows and the days they touch are saved first.  A restart uses them
+    again, unless another run has published a fact since.
+    """
+    if store.written_by(FACT_TABLE, run_id):
+        return
+    published = store.versions(FACT_TABLE)
+    since = published[0].sequence if published else 0
+    target = store.read(FACT_TABLE)
+    if target is not None and high_water_mark(target) is None:
+        target = None  # an empty target means a full load
+    saved = store.written_by(FACT_DELTA, run_id)
+    if saved and saved.sequence > since:
+        delta = store.read_version(saved.path)
+    else:
+        delta = store.write(FACT_DELTA, fact_delta(tables["stg_order_items"], tables["stg_orders"], tables["dim_product"], target), run_id)
+    days = store.write(CHANGED_DAYS, changed_days(delta, target), run_id)
+    if target is None:
+        store.write(FACT_TABLE, delta, run_id, month_of=DAY)
+    else:
+        months = months_of(days)
+        store.write_months(FACT_TABLE, upsert(store.read(FACT_TABLE, months), delta, "item_id"), months, run_id, DAY)
+
+
+def days_to_refresh(store: TableStore, mart: str, since: int, fact: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Days whose fact rows or dimension attributes changed after a mart's last version."""
+    name, key, attributes = MART_ATTRIBUTES[mart]
+    days = [store.read_version(v.path) for v in store.versions(CHANGED_DAYS) if v.sequence > since]
+    members = changed_members(store.read_before(name, since), dimension, key, attributes)
+    return reduce(DataFrame.unionByName, [*days, days_of_members(fact, members, key)]).distinct()
+
+
 def incremental(
     spark: SparkSession,
     landing: Landing,
@@ -226,95 +221,39 @@ def incremental(
 ) -> DataFrame:
     """One scheduled run after an earlier build; see the module docstring.
 
-    ``stop_after="fact"`` ends the run once the fact is committed (used to
-    exercise restarts).  Returns ``table_name, row_count`` after the run.
+    ``stop_after="fact"`` ends the run once the fact is published.  Returns
+    ``table_name, row_count`` after the run.
     """
     if mode not in ("delta", "recompute"):
         raise ValueError(f"unknown mode {mode!r}")
     run_id = run_id or f"inc-{mode}-{params.run_ts.isoformat()}"
-    done = store.steps_of(run_id)
-
-    if "dimensions" in done:
-        tables = {n: store.read(n) for n in build.STAGING_TABLES + build.DIMENSION_TABLES}
+    staging = staging_views(landing)
+    if all(store.written_by(n, run_id) for n in DIMENSION_TABLES):
+        tables = {**staging, **{n: store.read(n) for n in DIMENSION_TABLES}}
     else:
-        previous = {n: store.read(n) for n in ("dim_customer", "dim_product")}
-        tables = write_staging_and_dimensions(spark, landing, store, params, run_id)
-        store.write(
-            CHANGED_CUSTOMERS,
-            changed_members(previous["dim_customer"], tables["dim_customer"], "customer_id", CUSTOMER_ATTRIBUTES),
-            run_id,
-        )
-        store.write(
-            CHANGED_PRODUCTS,
-            changed_members(previous["dim_product"], tables["dim_product"], "product_id", PRODUCT_ATTRIBUTES),
-            run_id,
-        )
-        store.mark_step(run_id, "dimensions")
-    small = _lookups_small(tables)
-
-    if "fact" not in done:
-        target = store.read("fact_order_items")
-        if target is not None and high_water_mark(target) is None:
-            target = None  # an empty target means a full load
-        delta = store.write(
-            FACT_DELTA,
-            fact_delta(tables["stg_order_items"], tables["stg_orders"], tables["dim_product"],
-                       target, small["products"]),
-            run_id,
-        )
-        store.write(CHANGED_DAYS, changed_days(delta, target), run_id)
-        new_fact = delta if target is None else upsert(target, delta, "item_id")
-        store.write("fact_order_items", new_fact, run_id)
-        store.mark_step(run_id, "fact")
+        tables = {**staging, **write_dimensions(spark, staging, landing, store, params, run_id)}
+    publish_fact(store, tables, run_id)
     if stop_after == "fact":
-        return _counts(spark, store)
-
-    if "marts" not in done:
-        fact = store.read("fact_order_items")
-        days = store.read(CHANGED_DAYS)
-        current = {n: store.read(n) for n in MART_TABLES}
-        if current["mart_sales_summary"] is None or current["mart_product_performance"] is None:
-            new_marts = _build_marts(fact, tables, params, small)
+        return _counts(spark, store, staging)
+
+    fact = store.read(FACT_TABLE)
+    for name, (dimension, _, _) in MART_ATTRIBUTES.items():
+        versions = store.versions(name)
+        if any(v.run_id == store._label(run_id) for v in versions):
+            continue
+        if not versions:
+            store.write(name, build.build_marts(fact, tables, params)[name], run_id, month_of=DAY)
+        elif mode == "delta":
+            store.write(name, DELTA[name](store.read(name), fact, tables[dimension], params), run_id, month_of=DAY)
         else:
-            new_marts = {}
-            if mode == "delta":
-                new_marts["mart_sales_summary"] = sales_summary_delta(
-                    current["mart_sales_summary"], fact, tables["dim_customer"], params,
-                    small["customers"],
-                )
-                new_marts["mart_product_performance"] = product_performance_delta(
-                    current["mart_product_performance"], fact, tables["dim_product"], params,
-                    small["products"],
-                )
-            else:
-                # Days with new or replaced lines, plus days whose groups moved
-                # because a customer's segment or a product's attributes changed.
-                sales_days = store.write(
-                    "_changed_days_sales",
-                    days.unionByName(days_of_members(fact, store.read(CHANGED_CUSTOMERS), "customer_id")).distinct(),
-                    run_id,
-                )
-                product_days = store.write(
-                    "_changed_days_products",
-                    days.unionByName(days_of_members(fact, store.read(CHANGED_PRODUCTS), "product_id")).distinct(),
-                    run_id,
-                )
-                new_marts["mart_sales_summary"] = sales_summary_recompute(
-                    current["mart_sales_summary"], fact, sales_days, tables["dim_customer"], params,
-                    small["customers"],
-                )
-                new_marts["mart_product_performance"] = product_performance_recompute(
-                    current["mart_product_performance"], fact, product_days, tables["dim_product"],
-                    params, small["products"],
-                )
-            new_marts["mart_customer_lifetime"] = customer_lifetime_refresh(
-                current["mart_customer_lifetime"], fact, tables["dim_customer"], params,
-                small["customers"],
-            )
-        for name in MART_TABLES:
-            store.write(name, new_marts[name], run_id)
-        store.mark_step(run_id, "marts")
-    return _counts(spark, store)
+            days = store.write(f"_days_{name}", days_to_refresh(store, name, versions[0].sequence, fact, tables[dimension]), run_id)
+            months = months_of(days)
+            rebuilt = RECOMPUTE[name](store.read(name, months), store.read(FACT_TABLE, months), days, tables[dimension], params)
+            store.write_months(name, rebuilt, months, run_id, DAY)
+    if not store.written_by("mart_customer_lifetime", run_id):
+        lifetime = customer_lifetime_refresh(store.read("mart_customer_lifetime"), fact, tables["dim_customer"], params)
+        store.write("mart_customer_lifetime", lifetime, run_id)
+    return _counts(spark, store, staging)
 
 
 def run(
@@ -327,29 +266,9 @@ def run(
 ) -> DataFrame:
     """One scheduled run: a full refresh when asked for or when no fact exists yet,
     otherwise an incremental run.  Returns ``table_name, row_count``."""
-    if full or store.read("fact_order_items") is None:
+    if full or not store.exists(FACT_TABLE):
         return full_refresh(spark, landing, store, params)
     return incremental(spark, landing, store, params, mode=mode)
 
 
-def unfinished_runs(store: TableStore) -> DataFrame:
-    """Runs whose fact step committed but whose marts did not."""
-    steps = store.log().filter(F.col("kind") == "step")
-    facts_done = steps.filter(F.col("name") == "fact").select("run_id")
-    marts_done = steps.filter(F.col("name") == "marts").select("run_id")
-    return facts_done.join(marts_done, "run_id", "left_anti").distinct()
-
-
-__all__ = [
-    "run",
-    "full_refresh",
-    "incremental",
-    "fact_delta",
-    "changed_days",
-    "sales_summary_delta",
-    "product_performance_delta",
-    "sales_summary_recompute",
-    "product_performance_recompute",
-    "customer_lifetime_refresh",
-    "unfinished_runs",
-]
+__all__ = ["STAGING_TABLES", "full_refresh", "incremental", "run"]

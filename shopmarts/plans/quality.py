@@ -361,7 +361,7 @@ def landing_profile(landing: dict[str, DataFrame]) -> DataFrame:
             aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
             aggs.append(F.count_distinct(c).alias(f"d{i}"))
             if isinstance(f.dataType, T.StringType):
-                aggs.append(F.count_if(c.rlike(r"^\s*$")).alias(f"b{i}"))
+                aggs.append(F.count_if(c.rlike(r"(?U)^\s*\z")).alias(f"b{i}"))
             else:
                 aggs.append(F.lit(0).alias(f"b{i}"))
         stats = df.agg(*aggs)

@@ -1,121 +1,123 @@
-"""A directory of versioned Parquet tables with an append-only commit log.
-
-Plain Parquet has no atomic replace, and Spark refuses to overwrite a path
-that the same query reads.  Every write therefore goes to a fresh version
-directory ``<root>/<table>/v<seq>``; only after Spark's job commit has
-finished is a row appended to ``<root>/_commits`` that names it the current
-version.  Readers resolve tables through that log, so
-
-* an interrupted or failed write never exposes partial output,
-* a table can be rebuilt from its own current version (upserts), and
-* a build records which steps of a run finished (``mark_step``), so a
-  restarted run can tell what is left to do.
-
-The log holds one small row per committed write and is read with a
-fixed schema; it never grows with the data.  Old versions are kept; this
-module deletes nothing.  The store assumes one writer per root.
+"""A folder of tables that are replaced as a whole or month by month.
+
+Spark cannot overwrite a path that the same query reads, so every write of a
+table goes to a new version folder.  A version counts once Spark's job commit
+has left its ``_SUCCESS`` file there; an interrupted write is never seen.
+
+``write`` replaces a table.  ``write_months`` replaces only the months it
+names: readers take each month from the newest version that has it, so all
+other months keep their files, and a reader that names its months opens no
+others.  Versions carry the id of the run that wrote them.  That is all the
+state a restarted run needs to find out what is left to do.
+
+Old versions stay until the storage's own retention rules remove them.  The
+store assumes one writer at a time.
 """
 
 from __future__ import annotations
 
 import time
-import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: The folder level of monthly tables, and the month of rows without a date.
+MONTH, NO_MONTH = "_month", 0
+#: Marks the row that stands for a month in which nothing is left.
+EMPTY = "_empty"
+
 
-_LOG_SCHEMA = (
-    "seq long, kind string, run_id string, name string, path string, row_count long, status string"
-)
+class Version(NamedTuple):
+    sequence: int
+    whole: bool
+    run_id: str
+    path: str
 
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._entries: list[tuple] | None = None
-        self._counts: dict[str, int] = {}
-
-    # ------------------------------------------------------------------ log
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _append_log(self, kind, run_id, name, path, row_count, status) -> None:
-        entry = (time.time_ns(), kind, run_id, name, path, row_count, status)
-        self._load_entries()
-        self.spark.createDataFrame([entry], _LOG_SCHEMA).coalesce(1).write.mode("append").json(
-            self.log_path
-        )
-        self._entries.append(entry)
-
-    def _load_entries(self) -> list[tuple]:
-        """The log's rows, read once per store object and then kept in step with appends."""
-        if self._entries is None:
-            self._entries = [tuple(r) for r in self.log().collect()]
-        return self._entries
-
-    def log(self) -> DataFrame:
-        """All commit-log rows; empty when nothing was committed yet."""
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
-        except Exception as exc:  # the log folder does not exist yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], _LOG_SCHEMA)
-            raise
-
-    def _latest(self, kind: str, name: str):
-        rows = [e for e in self._load_entries() if e[1] == kind and e[3] == name]
-        if not rows:
-            return None
-        seq, kind, run_id, name, path, row_count, status = max(rows, key=lambda e: e[0])
-        return {"seq": seq, "kind": kind, "run_id": run_id, "name": name, "path": path,
-                "row_count": row_count, "status": status}
-
-    # --------------------------------------------------------------- tables
-    def current_path(self, name: str) -> str | None:
-        row = self._latest("table", name)
-        return row["path"] if row else None
 
-    def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
-
-    def read(self, name: str) -> DataFrame | None:
-        path = self.current_path(name)
-        return self.spark.read.parquet(path) if path else None
-
-    def write(
-        self,
-        name: str,
-        df: DataFrame,
-        run_id: str = "",
-        partition_by: list[str] | None = None,
-    ) -> DataFrame:
-        """Write ``df`` as the new current version of ``name`` and return it read back."""
-        path = f"{self.root}/{name}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self._append_log("table", run_id, name, path, None, "committed")
+    def names(self, path: str) -> list[str]:
+        """Names in a folder; none if it does not exist."""
+        jvm = self.spark._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+
+    def versions(self, name: str) -> list[Version]:
+        """Committed versions of a table, newest first."""
+        found = []
+        for folder in sorted(self.names(f"{self.root}/{name}"), reverse=True):
+            path = f"{self.root}/{name}/{folder}"
+            if "_SUCCESS" in self.names(path):
+                sequence, kind, run_id = folder.split("-", 2)
+                found.append(Version(int(sequence), kind == "whole", run_id, path))
+        return found
+
+    def written_by(self, name: str, run_id: str) -> Version | None:
+        return next((v for v in self.versions(name) if v.run_id == self._label(run_id)), None)
+
+    @staticmethod
+    def _label(run_id: str) -> str:
+        return "".join(c if c.isalnum() or c in "-_" else "_" for c in run_id)
+
+    def _new_path(self, name: str, kind: str, run_id: str) -> str:
+        return f"{self.root}/{name}/{time.time_ns():020d}-{kind}-{self._label(run_id)}"
+
+    def write(self, name: str, df: DataFrame, run_id: str = "", month_of: str | None = None) -> DataFrame:
+        """Replace a table and return it read back; by months of a date key column if one is named."""
+        path = self._new_path(name, "whole", run_id)
+        if month_of is None:
+            df.write.parquet(path)
+        else:
+            df.withColumns({MONTH: month(month_of), EMPTY: F.lit(False)}).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(path)
+        return self.read_version(path) if month_of is None else self.read(name)
+
+    def write_months(self, name: str, df: DataFrame, months: list[int], run_id: str, month_of: str) -> DataFrame:
+        """Replace the given months of a monthly table; ``df`` holds all their rows."""
+        path = self._new_path(name, "months", run_id)
+        rows = df.withColumns({MONTH: month(month_of), EMPTY: F.lit(False)})
+        nothing = self.spark.createDataFrame([(m, True) for m in months], f"{MONTH} int, {EMPTY} boolean")
+        rows.unionByName(nothing, allowMissingColumns=True).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(path)
+        return self.read(name)
+
+    def read_version(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
-    def row_count(self, name: str) -> int | None:
-        """Rows in the current version of ``name`` (counted once, then remembered)."""
-        path = self.current_path(name)
-        if path is None:
+    def exists(self, name: str) -> bool:
+        return bool(self.versions(name))
+
+    def month_paths(self, name: str) -> dict[int, str]:
+        """The folder that holds each month of a monthly table now."""
+        paths: dict[int, str] = {}
+        for version in self.versions(name):
+            for folder in self.names(version.path):
+                if folder.startswith(f"{MONTH}="):
+                    paths.setdefault(int(folder.split("=")[1]), f"{version.path}/{folder}")
+            if version.whole:
+                break
+        return paths
+
+    def read(self, name: str, months: list[int] | None = None) -> DataFrame | None:
+        """The current table, or only the given months of it; None if it was never written."""
+        versions = self.versions(name)
+        if not versions:
             return None
-        if path not in self._counts:
-            self._counts[path] = self.spark.read.parquet(path).count()
-        return self._counts[path]
+        paths = self.month_paths(name)
+        if not paths:
+            return self.read_version(versions[0].path)
+        wanted = [path for m, path in sorted(paths.items()) if months is None or m in months]
+        table = self.spark.read.parquet(*(wanted or list(paths.values())[:1])).where(f"NOT {EMPTY}").drop(EMPTY)
+        return table if wanted else table.limit(0)
 
-    # ---------------------------------------------------------------- steps
-    def mark_step(self, run_id: str, step: str, status: str = "done") -> None:
-        self._append_log("step", run_id, step, "", None, status)
+    def read_before(self, name: str, sequence: int) -> DataFrame | None:
+        """A table replaced as a whole, as it was before a point in time."""
+        return next((self.read_version(v.path) for v in self.versions(name) if v.sequence < sequence), None)
 
-    def steps_of(self, run_id: str) -> set[str]:
-        return {e[3] for e in self._load_entries() if e[1] == "step" and e[2] == run_id}
 
-    def last_run(self) -> str | None:
-        """The run id of the newest step mark, if any."""
-        steps = [e for e in self._load_entries() if e[1] == "step"]
-        return max(steps, key=lambda e: e[0])[2] if steps else None
+def month(date_key: str):
+    """The month (``yyyymm``) of an integer date key."""
+    return F.coalesce(F.expr(f"int({date_key} div 100)"), F.lit(NO_MONTH))

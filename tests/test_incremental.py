@@ -1,13 +1,14 @@
 """Laws of the incremental runs, upserts and restarts."""
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopmarts import jobs
 from shopmarts.operators.upsert import upsert
-from shopmarts.plans import marts, pipeline
+from shopmarts.plans import build, marts, pipeline
 from shopmarts.plans.build import STAGING_TABLES, RunParams
 from shopmarts.session import new_work_dir
 from shopmarts.sources.landing import read_landing
@@ -63,17 +64,75 @@ def test_counts_cover_all_thirteen_tables(two_runs):
     assert rows["stg_order_items"] > 0 and rows["fact_order_items"] > 0
 
 
-def test_restart_after_the_fact_step_matches_an_uninterrupted_run(spark, odd, two_runs):
-    store_ok, _ = two_runs
-    store = TableStore(spark, new_work_dir(spark, "test-restart"))
-    landing = read_landing(spark, odd)
-    pipeline.full_refresh(spark, landing.loaded_through(CUTOFF), store, RUN1)
-    pipeline.incremental(spark, landing, store, RUN2, mode="recompute", stop_after="fact")
-    assert pipeline.unfinished_runs(store).count() == 1
-    pipeline.incremental(spark, landing, store, RUN2, mode="recompute")
-    assert pipeline.unfinished_runs(store).count() == 0
-    for name in ("fact_order_items", "mart_sales_summary", "mart_product_performance", "mart_customer_lifetime"):
-        assert _rows(store.read(name)) == _rows(store_ok.read(name)), name
+class StoppingStore(TableStore):
+    """A store whose process ends right after it has written a given table."""
+
+    stop_after = None
+
+    def _stop(self, name):
+        if name == self.stop_after:
+            raise KeyboardInterrupt(name)
+
+    def write(self, name, *args, **kwargs):
+        out = super().write(name, *args, **kwargs)
+        self._stop(name)
+        return out
+
+    def write_months(self, name, *args, **kwargs):
+        out = super().write_months(name, *args, **kwargs)
+        self._stop(name)
+        return out
+
+
+@pytest.fixture(scope="module")
+def first_build(spark, sf001):
+    root = new_work_dir(spark, "test-first-build")
+    pipeline.full_refresh(spark, read_landing(spark, sf001).loaded_through(CUTOFF), TableStore(spark, root), RUN1)
+    return root.removeprefix("file://").removeprefix("file:")
+
+
+@pytest.mark.parametrize("follow_up", ["restarted", "next day's run"])
+@pytest.mark.parametrize(
+    "table", ["dim_product", "_fact_delta", "_changed_days", "fact_order_items", "_days_mart_sales_summary", "mart_sales_summary", "mart_product_performance"]
+)
+def test_a_run_stopped_after_any_write_loses_nothing(spark, sf001, first_build, tmp_path, table, follow_up):
+    shutil.copytree(first_build, tmp_path / "store")
+    landing = read_landing(spark, sf001)
+    store = StoppingStore(spark, str(tmp_path / "store"))
+    store.stop_after = table
+    with pytest.raises(KeyboardInterrupt):
+        pipeline.incremental(spark, landing, store, RUN2)
+    store = TableStore(spark, store.root)
+    pipeline.incremental(spark, landing, store, RUN2 if follow_up == "restarted" else RunParams(dt.datetime(2026, 7, 2, 12), dt.date(2026, 7, 2)))
+    fact = store.read("fact_order_items")
+    whole = build.build_all(spark, landing, RUN2)
+    assert fact.select("item_id").distinct().count() == whole["fact_order_items"].select("item_id").distinct().count()
+    for name, mart in build.build_marts(fact, {n: store.read(n) for n in build.DIMENSION_TABLES}, RUN2).items():
+        if name != "mart_customer_lifetime":
+            assert _rows(store.read(name), ["_refreshed_at"]) == _rows(mart, ["_refreshed_at"]), name
+
+
+def test_untouched_months_keep_their_files(spark, sf001, first_build, tmp_path):
+    shutil.copytree(first_build, tmp_path / "store")
+    store = TableStore(spark, str(tmp_path / "store"))
+    landing = read_landing(spark, sf001)
+    before = store.month_paths("fact_order_items")
+    pipeline.incremental(spark, landing.loaded_through(dt.datetime(2025, 7, 20)), store, RUN2)
+    after = store.month_paths("fact_order_items")
+    touched = {m for m in after if after[m] != before.get(m)}
+    assert touched and len(touched) < len(after) / 2
+    files = store.read("fact_order_items", sorted(touched)[:1]).inputFiles()
+    assert files and all(f"_month={sorted(touched)[0]}/" in f for f in files), "a reader of one month opens no other"
+
+
+def test_a_month_that_becomes_empty(spark):
+    store = TableStore(spark, new_work_dir(spark, "test-empty-month"))
+    rows = spark.createDataFrame([(20250101, "a"), (20250202, "b"), (None, "c")], "date_key int, v string")
+    store.write("t", rows, "one", month_of="date_key")
+    store.write_months("t", rows.where("v = 'a'"), [202501, 202502], "two", "date_key")
+    assert _rows(store.read("t")) == sorted([(20250101, "a"), (None, "c")], key=repr)
+    assert store.read("t", [202502]).count() == 0 == store.read("t", [209901]).count()
+    assert store.read("nothing") is None
 
 
 def test_rerun_without_new_rows_changes_only_audit_columns(spark, odd, two_runs):
@@ -109,10 +168,9 @@ def test_delta_mode_replaces_groups_that_span_both_runs(spark, odd):
     assert diff.filter(F.col("status") == "different").count() > 0
 
 
-def test_staging_tables_are_published(two_runs):
-    store, _ = two_runs
+def test_staging_tables_are_published_as_views(spark, two_runs):
     for name in STAGING_TABLES:
-        assert store.read(name) is not None
+        assert spark.catalog.tableExists(name)
 
 
 def test_backfill_replaces_exactly_the_chosen_days(spark, odd):

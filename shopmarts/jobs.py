@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopmarts.operators import sketches
 from shopmarts.operators.surrogate_key import with_surrogate_key
-from shopmarts.plans import build, catchup, conform, marts, pipeline, quality, reports
+from shopmarts.plans import build, catchup, conform, history, marts, pipeline, quality, reports
 from shopmarts.plans.build import DEFAULT_AS_OF, DEFAULT_RUN_TS, RunParams
 from shopmarts.session import new_work_dir
 from shopmarts.operators.high_water import high_water_filter as _above_target_mark
@@ -81,26 +81,26 @@ def stg_suppliers(spark: SparkSession, landing_dir: str) -> DataFrame:
 # -------------------------------------------------------------------- dimensions
 
 
-def dim_date(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _store(spark, "dim_date").write("dim_date", _warehouse(spark, landing_dir)["dim_date"])
+def _published(spark: SparkSession, landing_dir: str, name: str, target: str | None) -> DataFrame:
+    """Replace a dimension in the store at ``target``; by default in a new one."""
+    store = TableStore(spark, target) if target else _store(spark, name)
+    return store.write(name, _warehouse(spark, landing_dir)[name])
 
 
-def dim_channel(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _store(spark, "dim_channel").write(
-        "dim_channel", _warehouse(spark, landing_dir)["dim_channel"]
-    )
+def dim_date(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
+    return _published(spark, landing_dir, "dim_date", target)
 
 
-def dim_customer(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _store(spark, "dim_customer").write(
-        "dim_customer", _warehouse(spark, landing_dir)["dim_customer"]
-    )
+def dim_channel(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
+    return _published(spark, landing_dir, "dim_channel", target)
 
 
-def dim_product(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _store(spark, "dim_product").write(
-        "dim_product", _warehouse(spark, landing_dir)["dim_product"]
-    )
+def dim_customer(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
+    return _published(spark, landing_dir, "dim_customer", target)
+
+
+def dim_product(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
+    return _published(spark, landing_dir, "dim_product", target)
 
 
 # ---------------------------------------------------------------- fact and marts
@@ -186,7 +186,8 @@ def _built_tables(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]
     """Run a full refresh into a fresh store; return every table as written."""
     store = _store(spark, "build")
     pipeline.full_refresh(spark, _landing(spark, landing_dir), store, DEFAULT_PARAMS)
-    return {n: store.read(n) for n in build.ALL_TABLES}
+    written = {n: store.read(n) for n in build.ALL_TABLES if store.exists(n)}
+    return {**build.build_staging(_landing(spark, landing_dir)), **written}
 
 
 def check_suite(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -205,11 +206,12 @@ def check_unique(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return quality.accepted_values_violations(_built_tables(spark, landing_dir))
+    return quality.accepted_values_violations(_warehouse(spark, landing_dir))
 
 
 def check_relationships(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return quality.relationship_violations(_built_tables(spark, landing_dir))
+    _, tables, fact = _written_fact(spark, landing_dir, "relationships")
+    return quality.relationship_violations({**tables, "fact_order_items": fact})
 
 
 def source_freshness(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -438,6 +440,12 @@ def full_refresh_build(spark: SparkSession, landing_dir: str) -> DataFrame:
     return pipeline.full_refresh(spark, _landing(spark, landing_dir), store, DEFAULT_PARAMS)
 
 
+def deduplicated_build(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A full build from the latest landed version of each record."""
+    latest = history.deduplicated(_landing(spark, landing_dir))
+    return pipeline.full_refresh(spark, latest, _store(spark, "deduplicated"), DEFAULT_PARAMS)
+
+
 def _after_first_build(spark: SparkSession, landing_dir: str, label: str):
     store = _store(spark, label)
     landing = _landing(spark, landing_dir)
@@ -487,6 +495,40 @@ def heavy_hitter_products(spark: SparkSession, landing_dir: str) -> DataFrame:
     return sketches.heavy_hitters(fact, "product_id", min_share=0.01)
 
 
+def fact_declared_types(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return conform.conform(_warehouse(spark, landing_dir)["fact_order_items"], conform.FACT_DECLARED)
+
+
+def customer_lifetime_declared_types(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return conform.conform(_warehouse(spark, landing_dir)["mart_customer_lifetime"], conform.CUSTOMER_LIFETIME_DECLARED)
+
+
+def product_performance_declared_types(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return conform.conform(_warehouse(spark, landing_dir)["mart_product_performance"], conform.PRODUCT_PERFORMANCE_DECLARED)
+
+
+def dim_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customers and products whose rows changed between the first build and the current one."""
+    landing = _landing(spark, landing_dir)
+    before = build.build_all(spark, landing.loaded_through(FIRST_RUN_CUTOFF), FIRST_RUN_PARAMS)
+    after = build.build_all(spark, landing, DEFAULT_PARAMS)
+    keys = {"dim_customer": "customer_id", "dim_product": "product_id"}
+    customers, products = (history.dimension_changes(before[name], after[name], name, key) for name, key in keys.items())
+    return customers.unionByName(products)
+
+
+def incremental_product_costs(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rows of an incrementally loaded fact whose product has been re-priced since."""
+    products = build.build_staging(history.deduplicated(_landing(spark, landing_dir)))["stg_products"]
+    return history.outdated_costs(fact_incremental(spark, landing_dir), products)
+
+
+def deduplicated_fact_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The fact from the latest version of each line, order and product."""
+    tables = build.build_all(spark, history.deduplicated(_landing(spark, landing_dir)), DEFAULT_PARAMS)
+    return _store(spark, "deduplicated_fact").write("fact_order_items", tables["fact_order_items"])
+
+
 def conform_declared_types(spark: SparkSession, landing_dir: str) -> DataFrame:
     return conform.conform_sales_summary(_warehouse(spark, landing_dir)["mart_sales_summary"])
 

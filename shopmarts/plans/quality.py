@@ -195,17 +195,13 @@ def _stacked_relationships(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def not_null_violations(landing: dict[str, DataFrame]) -> DataFrame:
-    """One row per landing row and declared column that is NULL."""
+    """One row per landing row and declared column that is NULL, from one scan per table."""
     parts = []
     for t in LANDING_TABLE_NAMES:
-        key = LANDING_KEYS[t]
-        for c in NOT_NULL[t]:
-            parts.append(
-                checks.null_rows(landing[t], c).select(
-                    F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                    F.col(key).alias("row_key"),
-                )
-            )
+        missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in NOT_NULL[t]]), lambda c: c.isNotNull())
+        parts.append(
+            landing[t].select(F.lit(t).alias("table_name"), F.explode(missing).alias("column_name"), F.col(LANDING_KEYS[t]).alias("row_key"))
+        )
     return _union(parts)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopmarts.sources.schemas import (
@@ -160,26 +160,24 @@ def ingest_extracts(
     rows = []
     for table, extract in extracts.items():
         conformed = with_landing_defaults(extract, table, run_ts)
-        accepted, rejected = split_rejects(conformed, table)
-        accepted.write.mode("append").parquet(table_path(landing_dir, table))
-        if reject_dir is not None:
-            rejected.write.mode("append").parquet(table_path(reject_dir, table))
-        key = F.col(LANDING_KEYS[table])
-        counts = conformed.agg(
-            F.count_if(key.isNotNull()).alias("a"), F.count_if(key.isNull()).alias("r")
-        ).first()
-        rows.append((table, int(counts["a"]), int(counts["r"])))
-    return spark.createDataFrame(
-        rows, "table_name string, rows_appended bigint, rows_rejected bigint"
-    )
+        counted = {}
+        for name, part, folder in zip(("accepted", "rejected"), split_rejects(conformed, table), (landing_dir, reject_dir), strict=True):
+            counted[name] = seen = Observation(name)
+            part = part.observe(seen, F.count(F.lit(1)).alias("n"))
+            if folder is None:
+                part.write.format("noop").mode("append").save()
+            else:
+                part.write.mode("append").parquet(table_path(folder, table))
+        rows.append((table, *(seen.get["n"] for seen in counted.values())))
+    return spark.createDataFrame(rows, "table_name string, rows_appended bigint, rows_rejected bigint")
 
 
 def load_seed(spark: SparkSession, source_path: str, fmt: str = "csv") -> DataFrame:
     """Read the sales-channel lookup as three text columns, exactly as given."""
     reader = spark.read.schema(CHANNEL_SCHEMA)
     if fmt == "csv":
-        # Keep values verbatim: no trimming, and empty fields stay empty text.
+        # Keep values verbatim: no trimming, and empty fields, which the reader gives as NULL, are empty text.
         return reader.options(
             header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-        ).csv(source_path)
+        ).csv(source_path).na.fill("")
     return reader.format(fmt).load(source_path)

@@ -130,13 +130,23 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * score + self.offset, -50, 50)))
 
 
-def logistic(index: np.ndarray, value: np.ndarray, rows: np.ndarray, label: np.ndarray, size: int, steps: int = 150, penalty: float = 1e-5) -> np.ndarray:
-    """Weights of a logistic regression on sparse rows, by full-batch Adam; the last weight is the constant."""
+def logistic(
+    index: np.ndarray, value: np.ndarray, rows: np.ndarray, label: np.ndarray, used: np.ndarray, size: int, steps: int = 150, penalty: float = 1e-5
+) -> np.ndarray:
+    """Weights of a logistic regression on the sparse rows in ``used``, by full-batch Adam; the last weight is the constant.
+
+    Entries are worked off in blocks, so that memory beyond them stays small.
+    """
     weights, mean, square = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
+    blocks = [slice(at, at + 500_000) for at in range(0, len(index), 500_000)]
     for step in range(1, steps + 1):
-        score = np.bincount(rows, value * weights[index], minlength=len(label)) + weights[-1]
-        error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - label) / len(label)
-        slope = np.bincount(index, value * error[rows], minlength=size + 1) + penalty * weights
+        score = np.full(len(label), weights[-1])
+        for b in blocks:
+            score += np.bincount(rows[b], value[b] * weights[index[b]], minlength=len(label))
+        error = np.where(used, 1 / (1 + np.exp(-np.clip(score, -50, 50))) - label, 0) / max(used.sum(), 1)
+        slope = penalty * weights
+        for b in blocks:
+            slope += np.bincount(index[b], value[b] * error[rows[b]], minlength=size + 1)
         slope[-1] = error.sum()
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
@@ -184,18 +194,22 @@ def fit_quality_model(
     order = np.argsort(found["key"].to_numpy())
     held = np.zeros(len(label), bool)
     held[order[::5]] = True
-    lengths = found["at"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
-    rows = np.repeat(np.arange(len(label)), lengths)
-    index, value = found["at"].combine_chunks().flatten().to_numpy(), found["value"].combine_chunks().flatten().to_numpy()
+    lengths = np.concatenate([c.value_lengths().to_numpy(zero_copy_only=False) for c in found["at"].chunks])
+    index, value = (np.concatenate([c.flatten().to_numpy() for c in found[name].chunks]) for name in ("at", "value"))
+    del found
+    rows = np.repeat(np.arange(len(label), dtype=np.int32), lengths)
     fit = ~held
     if label[fit].min() == label[fit].max() or label[held].min() == label[held].max():
         fit = held = np.ones(len(label), bool)
-    inside = fit[rows]
-    weights = logistic(index[inside], value[inside], (np.cumsum(fit) - 1)[rows[inside]], label[fit], size)
-    score = np.bincount(rows, value * weights[index], minlength=len(label))[held]
+    weights = logistic(index, value, rows, label, fit, size)
+    score = np.zeros(len(label))
+    for at in range(0, len(index), 500_000):
+        some = slice(at, at + 500_000)
+        score += np.bincount(rows[some], value[some] * weights[index[some]], minlength=len(label))
+    score = score[held]
     spread = score.std() or 1.0
     n = len(score)
-    slope, offset = logistic(np.zeros(n, int), (score - score.mean()) / spread, np.arange(n), label[held], 1, steps=400, penalty=1e-3)
+    slope, offset = logistic(np.zeros(n, int), (score - score.mean()) / spread, np.arange(n), label[held], np.ones(n, bool), 1, steps=400, penalty=1e-3)
     return QualityModel(weights[:-1].reshape(FAMILIES, -1).astype(np.float32), slope / spread, offset - slope * score.mean() / spread)
 
 

@@ -59,15 +59,21 @@ def rarity(docs: DataFrame, text_col: str) -> tuple[list[int], int]:
     return ranks, next((rank for rank, g in enumerate(order) if counts[g] > FREQUENT * max(median, 1)), len(order))
 
 
-def lines_of(docs: DataFrame, ranks: Column, id_col: str, text_col: str) -> DataFrame:
-    """Every line with a word: id, ``line`` (from 0), ``words`` (distinct, as numbers, rarest first) and ``class``, the same for equal sets."""
+def contents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every line: id, ``line`` (from 0), ``content`` and its hash ``same``."""
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "content"))
-    hashed = F.transform(F.array_distinct(words_of(F.col("content"))), lambda word: F.xxhash64(word))
-    numbers = F.transform(
-        hashed,
-        lambda h: F.shiftleft(F.element_at(ranks, F.shiftrightunsigned(h, 64 - RANK_BITS).cast("int") + 1).cast("long"), WORD_BITS).bitwiseOR(h.bitwiseAND((1 << WORD_BITS) - 1)),
-    )
-    return lines.select("id", "line", F.sort_array(numbers).alias("words")).where(F.size("words") > 0).withColumn("class", F.xxhash64("words"))
+    return lines.withColumn("same", F.xxhash64("content"))
+
+
+def numbered(content: Column, ranks: Column) -> Column:
+    """The distinct words of a line as numbers, rarest first."""
+    shift = 64 - RANK_BITS
+
+    def number(word: Column) -> Column:
+        h = F.xxhash64(word)
+        return F.shiftleft(F.element_at(ranks, F.shiftrightunsigned(h, shift).cast("int") + 1).cast("long"), WORD_BITS).bitwiseOR(h.bitwiseAND((1 << WORD_BITS) - 1))
+
+    return F.sort_array(F.array_distinct(F.transform(words_of(content), number)))
 
 
 def least_overlap(size: Column) -> Column:
@@ -75,19 +81,23 @@ def least_overlap(size: Column) -> Column:
     return F.ceil(size * PERCENT / 100).cast("int")
 
 
-def keys_of(words: Column, size: Column, frequent: int) -> Column:
-    """The keys under which a longer line is listed, each with the position of its word.
+def keys_of(words: Column, size: Column, frequent: int) -> tuple[Column, Column]:
+    """The keys under which a longer line is listed, and the position of the word behind each.
 
     A frequent word is paired with each of the next words, one further than the
     prefix, since similar lines share a second word there.
     """
     prefix = size - least_overlap(size) + 1
+    first = F.slice(words, F.lit(1), prefix)
 
-    def key(word: Column, place: Column) -> Column:
-        pairs = F.transform(F.slice(words, place + 2, prefix - place), lambda other: F.struct(F.xxhash64(word, other).alias("key"), place.alias("place")))
-        return F.when(F.shiftright(word, WORD_BITS) >= frequent, pairs).otherwise(F.array(F.struct(word.alias("key"), place.alias("place"))))
+    def often(word: Column) -> Column:
+        return F.shiftright(word, WORD_BITS) >= frequent
 
-    return F.flatten(F.transform(F.slice(words, F.lit(1), prefix), key))
+    keys = F.flatten(F.transform(first, lambda word, place: F.when(
+        often(word), F.transform(F.slice(words, place + 2, prefix - place), lambda other: F.xxhash64(word, other))
+    ).otherwise(F.array(word))))
+    places = F.flatten(F.transform(first, lambda word, place: F.array_repeat(place, F.when(often(word), F.size(F.slice(words, place + 2, prefix - place))).otherwise(1))))
+    return keys, places
 
 
 def parity(words: Column) -> Column:
@@ -97,11 +107,11 @@ def parity(words: Column) -> Column:
 
 def may_be_similar(a: str, b: str) -> Column:
     """Whether two listed lines can reach the similarity, by size, position and parity."""
-    sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
+    sizes = F.col(f"{a}_size") + F.col(f"{b}_size")
     overlap = F.ceil(sizes * PERCENT / (100 + PERCENT)).cast("int")
-    rest = F.least(F.col(f"{a}.size") - F.col(f"{a}.place"), F.col(f"{b}.size") - F.col(f"{b}.place"))
-    odd = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
-    smaller, larger = F.least(f"{a}.size", f"{b}.size"), F.greatest(f"{a}.size", f"{b}.size")
+    rest = F.least(F.col(f"{a}_size") - F.col(f"{a}_place"), F.col(f"{b}_size") - F.col(f"{b}_place"))
+    odd = F.bit_count(F.col(f"{a}_parity").bitwiseXOR(F.col(f"{b}_parity")))
+    smaller, larger = F.least(f"{a}_size", f"{b}_size"), F.greatest(f"{a}_size", f"{b}_size")
     return (smaller * 100 >= larger * PERCENT) & (rest >= overlap) & (odd <= sizes - 2 * overlap)
 
 
@@ -113,50 +123,59 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     source = docs.select(id_col, text_col).where(F.col(id_col).isNotNull())
     ranks, frequent = rarity(source, text_col)
-    lines = lines_of(source, number_table(ranks, "int"), id_col, text_col)
-    size = F.size("words")
-
-    places = written(lines.select("id", "line", "class"), "lines")
-    longer = lines.where(size > SHORT).select("class", size.alias("size"), parity(F.col("words")).alias("parity"), keys_of(F.col("words"), size, frequent).alias("keys"))
-    listed = longer.dropDuplicates(["class"]).withColumn("at", F.explode("keys"))
-    listed = written(listed.select("at.key", F.struct("class", "size", "at.place", "parity").alias("one")), "line-keys")
-    leaders = listed.groupBy("key").agg(F.min("one").alias("lead"), F.max("one.class").alias("last")).where("lead.class < last").drop("last")
-    led = listed.join(leaders, "key").withColumn("near", (F.col("one.class") != F.col("lead.class")) & may_be_similar("one", "lead"))
-
-    short = lines.where(size.between(SHORT // 2 + 1, SHORT + 1)).select("class", "words", size.alias("size"))
-    fewer = short.where(F.col("size") > SHORT // 2 + 1).select(F.col("class").alias("b"), F.explode("words").alias("out"), "words")
-    fewer = fewer.select(F.xxhash64(F.array_remove("words", F.col("out"))).alias("a"), "b").distinct()
-    one_off = fewer.join(short.select(F.col("class").alias("a")).distinct(), "a")  # one word apart, so similar
-
-    pairs = written(led.where("near").select(F.col("lead.class").alias("a"), F.col("one.class").alias("b")).distinct(), "line-pairs")
-    first_links = verified(pairs, lines)
-    failed = pairs.join(first_links, ["a", "b"], "left_anti").withColumn("failed", F.lit(True))
-    open_ = led.withColumns({"a": F.col("lead.class"), "b": F.col("one.class")}).join(failed, ["a", "b"], "left")
-    open_ = open_.where("a != b AND (NOT near OR failed)").select("key", "one")
-    others = listed.select("key", F.col("one").alias("two"))
-    more = open_.join(others, "key").where((F.col("one.class") != F.col("two.class")) & may_be_similar("one", "two"))
-    more = written(more.select(F.least("one.class", "two.class").alias("a"), F.greatest("one.class", "two.class").alias("b")).distinct(), "line-pairs")
-    groups = components(reduce(DataFrame.union, [first_links, verified(more, lines), one_off.select("a", "b")]))
-
-    named = places.join(groups, F.col("class") == F.col("node"), "left").select("id", "line", F.coalesce("component", "class").alias("group"))
+    words, size = F.col("words"), F.size("words")
+    ranked = number_table(ranks, "int")
+    all_lines = contents(source, id_col, text_col).withColumn("words", numbered(F.col("content"), ranked)).where(size > 0)
+    keys, positions = keys_of(words, size, frequent)
+    is_long, is_short = size > SHORT, size.between(SHORT // 2 + 2, SHORT + 1)
+    lines = written(
+        all_lines.select(
+            "id", "line", "same", F.xxhash64("words").alias("class"), size.alias("size"),
+            F.when(is_long, parity(words)).alias("parity"), F.when(is_long, keys).alias("keys"), F.when(is_long, positions).alias("places"),
+            F.when(is_short, F.transform("words", lambda word: F.xxhash64(F.array_remove("words", word)))).alias("shorter"),
+        ),
+        "lines",
+    )
+
+    long_lines = lines.where(F.col("size") > SHORT).select("class", "size", "parity", "keys", "places").dropDuplicates(["class"])
+    listed = long_lines.select("class", "size", "parity", F.explode(F.arrays_zip("keys", "places")).alias("at")).select("at.keys", "class", "size", "at.places", "parity")
+    one, two, lead = (listed.toDF("key", *[f"{name}_{c}" for c in ("class", "size", "place", "parity")]) for name in ("one", "two", "lead"))
+    leaders = one.groupBy("key").agg(F.min("one_class").alias("lead_class"))
+    led = one.join(leaders.join(lead, ["key", "lead_class"]), "key").where("one_class != lead_class").withColumn("near", may_be_similar("one", "lead"))
+    pairs = written(led.where("near").select(F.col("lead_class").alias("a"), F.col("one_class").alias("b")).distinct(), "line-pairs")
+    first_links = verified(pairs, source, lines, ranked, id_col, text_col)
+
+    failed = pairs.join(first_links, ["a", "b"], "left_anti").select(F.col("a").alias("lead_class"), F.col("b").alias("one_class"), F.lit(True).alias("failed"))
+    unsettled = led.join(failed, ["lead_class", "one_class"], "left").where("NOT near OR failed")
+    more = unsettled.join(two, "key").where((F.col("one_class") != F.col("two_class")) & may_be_similar("one", "two"))
+    more = written(more.select(F.least("one_class", "two_class").alias("a"), F.greatest("one_class", "two_class").alias("b")).distinct(), "line-pairs")
+
+    shorter = lines.select(F.explode("shorter").alias("a"), F.col("class").alias("b")).distinct()
+    one_off = shorter.join(lines.where(F.col("size").between(SHORT // 2 + 1, SHORT)).select(F.col("class").alias("a")).distinct(), "a")  # one word apart, so similar
+    groups = components(reduce(DataFrame.union, [first_links, verified(more, source, lines, ranked, id_col, text_col), one_off]))
+
+    named = lines.join(groups, F.col("class") == F.col("node"), "left").select("id", "line", F.coalesce("component", "class").alias("group"))
     firsts = named.groupBy("group").agg(F.min(F.struct("id", "line")).alias("first"))
     return named.join(firsts, "group").where("id != first.id OR line != first.line").select("id", "line", F.col("first.id").alias("first_id"), F.col("first.line").alias("first_line"))
 
 
-def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, source: DataFrame, lines: DataFrame, ranks: Column, id_col: str, text_col: str) -> DataFrame:
     """The pairs of classes that are similar, measured on their words.
 
-    Only lines whose class is marked in a fixed number of bits are read into
-    the join; with more classes than bits it reads more lines than it needs.
+    The texts are read again for lines whose hash is marked in a fixed number
+    of bits; with more lines than bits it measures more of them than it needs.
     """
-    at = F.pmod("class", F.lit(1 << MARK_BITS))
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("class")).select((at / 64).cast("int").alias("at"), (at % 64).cast("int").alias("bit")).distinct()
+    at = F.pmod("same", F.lit(1 << MARK_BITS))
+    one_each = lines.groupBy("class").agg(F.min("same").alias("same"))
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(one_each, "class")
+    bits = involved.groupBy((at / 64).cast("int").alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))).alias("bits"))
     marks = [0] * (1 << (MARK_BITS - 6))
-    for row in involved.groupBy("at").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))).alias("bits")).collect():  # 2**(MARK_BITS - 6) at most
+    for row in bits.collect():  # 2**(MARK_BITS - 6) rows at most
         marks[row["at"]] = row["bits"]
     mark = F.element_at(number_table(marks, "bigint"), (at / 64).cast("int") + 1)
-    sets = lines.where(F.call_function("shiftright", mark, (at % 64).cast("int")).bitwiseAND(1) == 1).groupBy("class").agg(F.first("words").alias("words"))
-    sets = written(sets, "line-sets")
+    marked = contents(source, id_col, text_col).where(F.call_function("shiftright", mark, (at % 64).cast("int")).bitwiseAND(1) == 1)
+    sets = marked.dropDuplicates(["same"]).select(numbered(F.col("content"), ranks).alias("words"))
+    sets = written(sets.select(F.xxhash64("words").alias("class"), "words").dropDuplicates(["class"]), "line-sets")
     full = pairs.join(sets.select(F.col("class").alias("a"), F.col("words").alias("one")), "a").join(sets.select(F.col("class").alias("b"), F.col("words").alias("two")), "b")
     common = F.size(F.array_intersect("one", "two"))
     return written(full.where(common * 100 >= (F.size("one") + F.size("two") - common) * PERCENT).select("a", "b"), "similar-lines")

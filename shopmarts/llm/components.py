@@ -9,11 +9,11 @@ from shopmarts.llm.work import written
 
 
 def components(links: DataFrame) -> DataFrame:
-    """The smallest node that each linked node can reach, itself included.
+    """The smallest node that each node can reach by links.
 
     ``links`` has columns ``a`` and ``b`` of type long, in either order.
-    Returns ``node`` and ``component``, one row per node with a link to
-    another; nodes without one are absent.  Alternates two steps until nothing
+    Returns ``node`` and ``component``, one row per node that can reach a
+    smaller one; all others are absent.  Alternates two steps until nothing
     changes: every node hands its smallest neighbour to its larger ones, then
     to its smaller ones.  The number of rounds grows with the logarithm of the
     longest path.

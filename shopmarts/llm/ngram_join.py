@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +33,8 @@ from shopmarts.llm.work import written
 
 #: Shingle hashes are counted by their leading bits; the bits that mark classes whose sets are needed.
 COUNT_BITS, MARK_BITS = 18, 21
-#: 64-bit words of a set's bitmap; children per tree node; classes of one key in one task.
-BITMAP_WORDS, FANOUT, PART = 64, 8, 50_000
+#: The fewest 64-bit words of a set's bitmap; children per tree node; classes of one key in one task.
+BITMAP_WORDS, FANOUT, PART = 8, 8, 50_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -60,12 +61,21 @@ def needed(size: np.ndarray | int, percent: int) -> np.ndarray | int:
 
 
 def bitmap(hashes: np.ndarray) -> np.ndarray:
-    """One bit for each hash, by its lowest bits."""
-    bits = np.zeros(BITMAP_WORDS * 64, bool)
-    bits[hashes % np.uint64(BITMAP_WORDS * 64)] = True
+    """One bit for each hash, by its lowest bits, in at least four times as many bits as hashes."""
+    words = max(BITMAP_WORDS, 1 << max((len(hashes) - 1).bit_length() - 4, 0))
+    bits = np.zeros(words * 64, bool)
+    bits[hashes % np.uint64(words * 64)] = True
     return np.packbits(bits).view(np.uint64)
 
 
+def folded(bits: np.ndarray, words: int) -> np.ndarray:
+    """Bitmaps as they would be with fewer words."""
+    while bits.shape[-1] > words:
+        half = bits.shape[-1] // 2
+        bits = bits[..., :half] | bits[..., half:]
+    return bits
+
+
 class Level:
     """Tree nodes side by side.
 
@@ -80,6 +90,9 @@ class Level:
     def __len__(self) -> int:
         return len(self.low)
 
+    def part(self, start: int, end: int) -> Level:
+        return Level(*(x[start:end] for x in (self.bits, self.low, self.high, self.spare, self.first, self.last)))
+
     def parents(self) -> Level:
         cuts = np.arange(0, len(self), FANOUT)
         least, most = (lambda x: np.minimum.reduceat(x, cuts)), (lambda x: np.maximum.reduceat(x, cuts))
@@ -97,6 +110,17 @@ class Level:
         return apart & fits & ((100 + percent) * overlap >= percent * (self.low[i] + other.low[j]))
 
 
+    def likely(self, other: Level, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+        """The tighter test for single sets: a bit that only one of them has stands for a shingle the other lacks."""
+        one, two = self.bits[i], other.bits[j]
+        return enough(self.low[i], other.low[j], *(np.bitwise_count(x).sum(axis=1, dtype=np.int64) for x in (one & ~two, two & ~one)), percent)
+
+
+def enough(n: np.ndarray, m: np.ndarray, only_one: np.ndarray, only_two: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of sizes n and m can be similar if so many shingles at least are in one of them only."""
+    return (100 + percent) * np.minimum(n - only_one, m - only_two) >= percent * (n + m)
+
+
 def leaves(bits: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> Level:
     return Level(bits, sizes, sizes, sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64), groups, groups)
 
@@ -121,7 +145,8 @@ def similar_pairs(one: list[Level], two: list[Level], percent: int) -> Iterator[
         keep = one[depth].possible(two[depth], i, j, percent)
         i, j = i[keep], j[keep]
         if not depth:
-            yield i, j
+            keep = one[0].likely(two[0], i, j, percent)
+            yield i[keep], j[keep]
             continue
         for at in range(0, len(i), 256):
             left = (i[at : at + 256, None] * FANOUT + a).ravel()
@@ -197,27 +222,40 @@ def similar_groups(
     shared = listed.groupBy("key").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first < last").drop("last")
     members = written(listed.join(shared, "key"), "shared-shingles")
 
-    marks = np.zeros(1 << MARK_BITS, bool)
-    marks[members.select(F.expr(f"int(class & {len(marks) - 1})").alias("mark")).distinct().toArrow()["mark"].to_numpy()] = True  # 2**MARK_BITS rows at most
-    marked = spark.sparkContext.broadcast(np.packbits(marks))
-
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.unpackbits(marked.value).view(bool)
-        seen: set[int] = set()
-        for batch in batches:
-            rows = []
-            for _, found in shingle_sets(batch.column(1), width):
-                name = class_of(found)
-                if marks[name & (len(marks) - 1)] and name not in seen:
-                    seen.add(name)
-                    rows.append((name, len(found), bitmap(found).tobytes(), found.tobytes()))
-            if rows:
-                names, sizes, bits, found = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), pa.array(bits, pa.binary()), pa.array(found, pa.binary())], names=["class", "size", "bits", "shingles"])
-
-    sets = written(source.mapInArrow(full_sets, "class long, size long, bits binary, shingles binary").dropDuplicates(["class"]), "shingle-sets")
+    def of_classes(used: DataFrame, full: bool) -> DataFrame:
+        """Size and bitmap of each class in ``used``, or its shingles if ``full``, written.
 
-    links = verified(members.where("class != first").select(F.col("first").alias("a"), F.col("class").alias("b")).distinct(), sets, percent)
+        Texts are read again; a fixed number of bits marks the classes wanted,
+        so that with more classes than bits some others are returned as well.
+        """
+        marks = np.zeros(1 << MARK_BITS, bool)
+        marks[used.select(F.expr(f"int(class & {len(marks) - 1})").alias("mark")).distinct().toArrow()["mark"].to_numpy()] = True  # 2**MARK_BITS rows at most
+        marked = spark.sparkContext.broadcast(np.packbits(marks))
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            marks = np.unpackbits(marked.value).view(bool)
+            seen: set[int] = set()
+            for batch in batches:
+                rows = []
+                for _, found in shingle_sets(batch.column(1), width):
+                    name = class_of(found)
+                    if marks[name & (len(marks) - 1)] and name not in seen:
+                        seen.add(name)
+                        rows.append((name, len(found), (found if full else bitmap(found)).tobytes()))
+                if rows:
+                    names, sizes, data = zip(*rows, strict=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), pa.array(data, pa.binary())], names=["class", "size", "data"])
+
+        return written(source.mapInArrow(read, "class long, size long, data binary").dropDuplicates(["class"]), "shingle-sets")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs of classes whose shingle sets are similar enough, written."""
+        plausible = written(compared_pairs(pairs, bitmaps, percent, exact=False), "plausible-pairs")
+        sets = of_classes(plausible.select(F.explode(F.array("a", "b")).alias("class")), full=True)
+        return written(compared_pairs(plausible, sets, percent, exact=True), "similar-pairs")
+
+    bitmaps = of_classes(members, full=False)
+    links = verified(members.where("class != first").select(F.col("first").alias("a"), F.col("class").alias("b")).distinct())
     groups = components(links)
 
     grouped = members.join(groups, F.col("class") == F.col("node"), "left").select("key", "class", F.coalesce("component", "class").alias("group"))
@@ -231,9 +269,9 @@ def similar_groups(
         grouped.join(mixed_keys, "key").withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
         .select("key", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "class", "group")
     )
-    compared = placed.join(sets.select("class", "size", "bits"), "class").repartition("key", "one", "two").sortWithinPartitions("key", "one", "two", "own", "size")
+    compared = placed.join(bitmaps.withColumnRenamed("data", "bits"), "class").repartition("key", "one", "two").sortWithinPartitions("key", "one", "two", "own", "size")
     found = compared.select("key", "one", "two", "own", "class", "group", "size", "bits").mapInArrow(lambda batches: candidates(batches, percent), "a long, b long")
-    more = verified(found.distinct(), sets, percent)
+    more = verified(found.distinct())
     groups = components(links.union(more))
 
     named = described.join(groups, F.col("class") == F.col("node"), "left").select("id", "n_shingles", F.coalesce("component", "class").alias("group"))
@@ -241,25 +279,28 @@ def similar_groups(
     return named.join(least, "group", "left").select(F.col("id").alias(id_col), "n_shingles", F.coalesce("least", "id").alias("component_id"))
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of classes whose shingle sets are similar enough, written."""
-    one = sets.select(F.col("class").alias("a"), F.col("size").alias("size_a"), F.col("shingles").alias("one"))
-    two = sets.select(F.col("class").alias("b"), F.col("size").alias("size_b"), F.col("shingles").alias("two"))
-    sized = pairs.join(one.drop("one"), "a").join(two.drop("two"), "b")
-    close = sized.where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)").select("a", "b")
+def compared_pairs(pairs: DataFrame, sets: DataFrame, percent: int, exact: bool) -> DataFrame:
+    """The pairs of classes that are similar by their shingles, or may be by their bitmaps."""
+    one, two = (sets.select(F.col("class").alias(x), F.col("size").alias(f"size_{x}"), F.col("data").alias(f"data_{x}")) for x in "ab")
+    close = pairs.join(one.drop("data_a"), "a").join(two.drop("data_b"), "b")
+    close = close.where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)").select("a", "b")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(batch.num_rows, bool)
-            for i, (one, two) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
+            sizes = zip(batch.column("size_a").to_pylist(), batch.column("size_b").to_pylist(), strict=True)
+            for i, (one, two, (n, m)) in enumerate(zip(batch.column("data_a"), batch.column("data_b"), sizes, strict=True)):
                 one, two = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(two.as_buffer(), np.uint64)
-                at = np.minimum(np.searchsorted(two, one), len(two) - 1)
-                common = int((two[at] == one).sum())
-                keep[i] = 100 * common >= percent * (len(one) + len(two) - common)
+                if exact:
+                    common = int((two[np.minimum(np.searchsorted(two, one), m - 1)] == one).sum())
+                    keep[i] = (100 + percent) * common >= percent * (n + m)
+                else:
+                    width = min(len(one), len(two))
+                    one, two = folded(one, width), folded(two, width)
+                    keep[i] = enough(n, m, int(np.bitwise_count(one & ~two).sum()), int(np.bitwise_count(two & ~one).sum()), percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    full = close.join(one.drop("size_a"), "a").join(two.drop("size_b"), "b").select("a", "b", "one", "two")
-    return written(full.mapInArrow(check, "a long, b long"), "similar-pairs")
+    return close.join(one, "a").join(two, "b").mapInArrow(check, "a long, b long")
 
 
 def candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -282,32 +323,63 @@ def candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
 
 
 def block_pairs(rows: pa.Table, cuts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    """Candidate pairs within each block of rows; ``cuts`` are the places where a new block begins.
+
+    Similar sets have bitmaps of equal width, or one of twice the other's, so
+    each width is compared with itself and with the next one, folded.
+    """
+    found = []
+    block = np.searchsorted(cuts, np.arange(len(rows)), side="right")
     own, classes, groups, sizes = (rows[c].to_numpy() for c in ("own", "class", "group", "size"))
-    bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(-1, BITMAP_WORDS)
-    starts, ends = np.concatenate(([0], cuts)), np.append(cuts, len(rows))
+    data = rows["bits"].combine_chunks()
+    widths = pc.binary_length(data).to_numpy() // 8
+    for width in np.unique(widths).tolist():
+        at = np.flatnonzero((widths == width) | (widths == 2 * width))
+        bits = np.empty((len(at), width), np.uint64)
+        for w in (width, 2 * width):
+            some = np.flatnonzero(widths[at] == w)
+            if len(some):
+                whole = np.frombuffer(b"".join(data.take(pa.array(at[some])).to_pylist()), np.uint64).reshape(-1, w)
+                bits[some] = folded(whole, width)
+        narrow = widths[at] == width
+        for i, j in level_pairs(leaves(bits, sizes[at], groups[at]), block[at], own[at], percent):
+            keep = narrow[i] | narrow[j]
+            found.append(pair_rows(classes[at], i[keep], j[keep]))
+            if sum(map(len, found)) > 100_000:
+                yield unique_pairs(found)
+                found = []
+    if found:
+        yield unique_pairs(found)
+
+
+def level_pairs(level: Level, block: np.ndarray, own: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of one block that may be similar: all pairs of small blocks at once, large ones by their trees."""
+    starts = np.concatenate(([0], np.flatnonzero(block[1:] != block[:-1]) + 1))
+    ends = np.append(starts[1:], len(block))
     small = ends - starts <= FANOUT
-    left, right = [], []
     for n in np.unique((ends - starts)[small]).tolist():
         i, j = np.triu_indices(n, 1)
         begin = starts[small & (ends - starts == n)]
-        left.append((begin[:, None] + i).ravel())
-        right.append((begin[:, None] + j).ravel())
-    everything = leaves(bits, sizes, groups)
-    if left:
-        i, j = np.concatenate(left), np.concatenate(right)
-        for at in range(0, len(i), 16_384):
-            some = slice(at, at + 16_384)
-            keep = everything.possible(everything, i[some], j[some], percent)
-            yield pairs_batch(classes, i[some][keep], j[some][keep])
+        left, right = (begin[:, None] + i).ravel(), (begin[:, None] + j).ravel()
+        step = max(1_000_000 // level.bits.shape[1], 1)
+        for at in range(0, len(left), step):
+            some = slice(at, at + step)
+            keep = level.possible(level, left[some], right[some], percent)
+            i, j = left[some][keep], right[some][keep]
+            keep = level.likely(level, i, j, percent)
+            yield i[keep], j[keep]
     for start, end in zip(starts[~small].tolist(), ends[~small].tolist(), strict=True):
         middle = start + int(np.searchsorted(own[start:end], own[start], side="right"))
-        one = tree(leaves(bits[start:middle], sizes[start:middle], groups[start:middle]))
-        two = one if middle == end else tree(leaves(bits[middle:end], sizes[middle:end], groups[middle:end]))
-        shift = start if middle == end else middle
+        one = tree(level.part(start, middle))
+        two = one if middle == end else tree(level.part(middle, end))
         for i, j in similar_pairs(one, two, percent):
-            yield pairs_batch(classes, i + start, j + shift)
+            yield i + start, j + (start if middle == end else middle)
+
+
+def pair_rows(classes: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    return np.sort(np.stack((classes[i], classes[j]), axis=1), axis=1)
 
 
-def pairs_batch(classes: np.ndarray, i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
-    a, b = classes[i], classes[j]
-    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+def unique_pairs(found: list[np.ndarray]) -> pa.RecordBatch:
+    pairs = np.unique(np.concatenate(found), axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], names=["a", "b"])

@@ -4,8 +4,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from shopmarts.llm import ngram_join
 from shopmarts.llm.components import components
-from shopmarts.llm.ngram_join import bitmap, leaves, similar_groups, similar_pairs, tree
+from shopmarts.llm.ngram_join import BITMAP_WORDS, bitmap, folded, leaves, similar_groups, similar_pairs, tree
 from tests.llm.helpers import documents, lower_ascii, split_words
 
 
@@ -42,8 +43,9 @@ def variants(seed):
     return texts
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_groups_equal_all_pairs_compared(spark, seed):
+@pytest.mark.parametrize(("seed", "part"), [(1, ngram_join.PART), (2, 2)])
+def test_groups_equal_all_pairs_compared(spark, monkeypatch, seed, part):
+    monkeypatch.setattr(ngram_join, "PART", part)  # with 2, every group of classes is split over tasks
     texts = [*variants(seed), None, "", " \n", "One", "oNE", "one two", "x " * 30_000]
     sets = [shingle_set(t) for t in texts]
     links = [(i, j) for i, j in combinations(range(len(texts)), 2) if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
@@ -72,11 +74,11 @@ def test_signature_tree_loses_no_similar_pair():
         base = rng.integers(0, 2**63, rng.integers(8, 300)).astype(np.uint64)
         sets += [np.unique(np.concatenate((base[: len(base) - k], rng.integers(0, 2**63, k).astype(np.uint64)))) for k in (0, 1, 3)]
     sets.sort(key=len)
-    bits, sizes = np.stack([bitmap(s) for s in sets]), np.array([len(s) for s in sets])
+    bits, sizes = np.stack([folded(bitmap(s), BITMAP_WORDS) for s in sets]), np.array([len(s) for s in sets])
     whole = tree(leaves(bits, sizes, np.arange(len(sets))))
     found = {(a, b) for i, j in similar_pairs(whole, whole, 80) for a, b in zip(i.tolist(), j.tolist(), strict=True)}
     similar = {(a, b) for a, b in combinations(range(len(sets)), 2) if 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))}
-    assert similar <= found and len(found) < 2 * len(similar)
+    assert similar <= found and len(found) < 4 * len(similar)
     one, two = (tree(leaves(bits[k::2], sizes[k::2], np.arange(len(sets))[k::2])) for k in (0, 1))
     across = {(2 * a, 2 * b + 1) for i, j in similar_pairs(one, two, 80) for a, b in zip(i.tolist(), j.tolist(), strict=True)}
     assert {(a, b) if a % 2 == 0 else (b, a) for a, b in similar if (a + b) % 2} <= across

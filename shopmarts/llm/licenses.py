@@ -51,7 +51,48 @@ NOTICES = {
         "conditions and the following disclaimer."
     ),
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "BSD-3-Clause": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission."
+    ),
+    "ISC": "Released under the ISC License.",
+    "ISC text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."
+    ),
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    "CC0-1.0 name": "Licensed under CC0 1.0 Universal.",
+    "MPL-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1.",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+    "EPL-1.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0.",
+    "GPL": "This work is licensed under the GNU General Public License.",
 }
+for _name, _title, _versions in (("GPL", "General", ("2", "3")), ("LGPL", "Lesser General", ("2.1", "3")), ("AGPL", "Affero General", ("3",))):
+    for _version in _versions:
+        _id = f"{_name}-{_version}" + ".0" * ("." not in _version)
+        NOTICES[_id] = f"This work is licensed under the GNU {_title} Public License, version {_version}."
+        NOTICES[f"{_id} name"] = f"Licensed under the GNU {_title} Public License, version {_version}."
+        NOTICES[f"{_id} header"] = (
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            f"{_title} Public License as published by the Free Software Foundation, either version {_version} of the License, "
+            "or (at your option) any later version."
+        )
+for _clauses, _title in {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _version, _area in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")):
+        for _kind, _notice in (
+            ("name", f"Licensed under CC {_clauses} {_version}."),
+            ("title", f"This work is licensed under a Creative Commons {_title} {_version} {_area} License."),
+        ):
+            if _notice not in NOTICES.values():
+                NOTICES[f"CC-{_clauses}-{_version} {_kind}"] = _notice
 
 GRAM = 3
 WINDOW = 2
@@ -80,6 +121,7 @@ class TemplateIndex:
 
     names: list[str]
     words: list[np.ndarray]
+    numbers: list[np.ndarray]  # the words that are numbers; they tell versions apart, so a match needs them all
     keys: np.ndarray
     template: np.ndarray
     place: np.ndarray
@@ -88,12 +130,15 @@ class TemplateIndex:
 
 def template_index(templates: Mapping[str, str]) -> TemplateIndex:
     """Index of the smallest k-gram hash in every window of ``WINDOW`` k-grams."""
-    words, rows = [], []
+    words, numbers, rows = [], [], []
     for t, text in enumerate(templates.values()):
-        found, _ = word_hashes(plain(next(slices(pa.array([text])))))
+        clean = plain(next(slices(pa.array([text]))))
+        found, _ = word_hashes(clean)
         if len(found) < GRAM:
             raise ValueError(f"a template needs {GRAM} words at least: {text!r}")
         words.append(found)
+        starts, ends, _ = word_spans(clean)
+        numbers.append(np.unique(found[[clean.data[a:b].tobytes().isdigit() for a, b in zip(starts, ends, strict=True)]]))
         keys = grams(found)
         picked = {at + int(np.argmin(keys[at : at + WINDOW])) for at in range(max(len(keys) - WINDOW + 1, 1))}
         rows += [(int(keys[p]), t, p) for p in picked]
@@ -101,7 +146,7 @@ def template_index(templates: Mapping[str, str]) -> TemplateIndex:
     keys = np.array([r[0] for r in rows], np.uint64)
     seen = np.zeros(1 << 16, bool)
     seen[keys & np.uint64(0xFFFF)] = True
-    return TemplateIndex(list(templates), words, keys, np.array([r[1] for r in rows]), np.array([r[2] for r in rows]), seen)
+    return TemplateIndex(list(templates), words, numbers, keys, np.array([r[1] for r in rows]), np.array([r[2] for r in rows]), seen)
 
 
 def aligned(template: np.ndarray, text: np.ndarray, shift: int, band: int = BAND) -> tuple[int, int, int]:
@@ -152,8 +197,10 @@ def matches(part: Slice, index: TemplateIndex) -> Iterator[tuple[int, int, float
             template = index.words[t]
             begin = max(int(first[owner]), diagonal - BAND)
             text = words[begin : min(int(first[owner + 1]), diagonal + len(template) + BAND)]
+            if not np.isin(index.numbers[t], text).all():
+                continue
             n, a, b = aligned(template, text, diagonal - begin)
-            if n >= MIN_COVERAGE * len(template):
+            if n >= MIN_COVERAGE * len(template) and np.isin(index.numbers[t], text[a : b + 1]).all():
                 found.setdefault(owner, []).append((n / len(template), n, t, begin + a, begin + b))
     for owner, options in found.items():
         taken: list[tuple[int, int]] = []
@@ -169,8 +216,9 @@ def license_matches(docs: DataFrame, templates: Mapping[str, str] = NOTICES, id_
     Returns one row per match: the id, ``license`` (the template's name),
     ``coverage`` (matched share of the template's words, 0.8 at least),
     ``start`` and ``end`` (first character and the one after the last) and
-    ``matched`` (that part of the text).  Case and punctuation don't matter.
-    Of matches that overlap, the one with most words stays.  Null and empty
+    ``matched`` (that part of the text).  Case and punctuation don't matter,
+    but all numbers of the template must be there, so that no other version matches.
+    Of matches that overlap, the one with most words stays, then the best covered.  Null and empty
     texts have none; repeated rows repeat theirs; other columns are ignored.
     """
     index = docs.sparkSession.sparkContext.broadcast(template_index(templates))  # as large as the templates

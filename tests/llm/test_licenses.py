@@ -30,6 +30,24 @@ def test_changed_notices_and_other_texts(spark):
     assert 0.8 <= changed.coverage < 1 and changed.start == 4
 
 
+def test_versions_and_clauses_are_told_apart(spark):
+    notices = {
+        "Licensed under the GNU General Public License, version 2.": "GPL-2.0 name",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 7.": "GPL",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0 name",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Licensed under CC BY-NC 3.0.": "CC-BY-NC-3.0 name",
+        "Licensed under CC BY-NC 9.0.": None,
+        "Released under the ISC License.": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Licensed under CC0 1.0 Universal.": "CC0-1.0 name",
+    }
+    got = {r.doc_id: r.license for r in license_matches(documents(spark, [(i, f"{FILLER}{x} {FILLER}") for i, x in enumerate(notices)])).collect()}
+    assert [got.get(i) for i in range(len(notices))] == list(notices.values())
+
+
 def test_empty_table_and_short_template(spark):
     assert license_matches(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="3 words"):

@@ -14,10 +14,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Phone numbers without a country code: ten digits in three parts, or an area code with a leading zero.
+TEN_DIGITS = r"(?:1[ .-])?(?:\([2-9]\d{2}\)[ -]?[2-9]\d{2}[ .-]|[2-9]\d{2}-[2-9]\d{2}-|[2-9]\d{2}\.[2-9]\d{2}\.|[2-9]\d{2} [2-9]\d{2}-)\d{4}"
+LEADING_ZERO = r"(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}[ /-])\d{3,4}[ -]?\d{3,4}"
 #: Formats by kind, in the order in which they are tried at a place.
 FORMATS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}+",
     "phone": r"(?<![\d+])\+\d{1,3}[ -]?(?:\(\d{2,4}\)|\d{2,4})[ -]?\d{3,4}[ -]?\d{4}(?!\d)",
+    "national phone": rf"(?<![\w+]|\d[./-])(?:{TEN_DIGITS}(?!\d|[.-]\d)|{LEADING_ZERO}(?!\d|[ ./-]\d))",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-]|\.\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7})(?!\d)",
@@ -139,6 +143,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(value.contains("@"), F.concat(permuted(name, "email", key), F.substr(value, F.length(name) + 1)))
         .when(value.startswith("+"), after(r"^\+(?:\d{1,3}(?=[ (-]))?", value, "phone", key))
+        .when(value.rlike(f"^(?:{TEN_DIGITS}|{LEADING_ZERO})$"), after(r"^(?:1[ .-]|\(?0)?", value, "phone", key))
         .when(value.startswith("AKIA"), after("^AKIA", value, "access key", key))
         .when(value.rlike("^[a-z]"), after(r"^[a-z_]+\s?[=:]\s?\"?", value, "secret", key))
         .when(value.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), address(value, key))
@@ -154,7 +159,8 @@ def pseudonymised(docs: DataFrame, key: str, text_col: str = "text", count_col:
     """``docs`` with personal values in the text replaced, and ``count_col``, their number.
 
     Numbers that fail their check stay as they are, and so do texts without a
-    value.  Null and empty texts stay null and empty.  Rows and all other
+    value.  A phone number without a country code needs separators as in
+    ``(212) 555-0100``, ``212-555-0100`` or ``020 7946 0000``; bare digits stay.  Null and empty texts stay null and empty.  Rows and all other
     columns are unchanged; a column already named ``count_col`` is replaced.
     Whoever has ``key`` can undo the permutation, so keep it secret.
     """

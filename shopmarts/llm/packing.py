@@ -105,6 +105,7 @@ def fillings(counts: np.ndarray, room: int, most: int = 4, nodes: int = 400) ->
     A filling is dominated if one of its pieces can be replaced by a longer one
     that still fits; a single piece as long as the room dominates all others.
     The search tries long pieces first, so its first leaf is the best-fit one.
+    It is limited; if it leaves waste, the fullest filling of all comes first.
     """
     if room <= 0:
         return [()]
@@ -128,7 +129,34 @@ def fillings(counts: np.ndarray, room: int, most: int = 4, nodes: int = 400) ->
             found[chosen] = free
             if sum(not waste for waste in found.values()) >= most:
                 break
-    return sorted(found, key=lambda f: (found[f], len(f)))[:most] or [best_fit(counts, room)]
+    ways = sorted(found, key=lambda f: (found[f], len(f)))[:most] or [best_fit(counts, room)]
+    if sum(ways[0]) < room:
+        full = fullest(counts, room)
+        if sum(full) > sum(ways[0]):
+            ways = [full, *ways][:most]
+    return ways
+
+
+def fullest(counts: np.ndarray, room: int) -> Filling:
+    """A filling with the largest total that fits, of long pieces where there is a choice."""
+    lengths = [int(x) for x in np.flatnonzero(counts[: room + 1])]
+    below = (1 << room + 1) - 1
+    totals = [1]  # bit t is set if the lengths so far can add up to t
+    for x in lengths:
+        reached, left, step = totals[-1], min(int(counts[x]), room // x), 1
+        while left:
+            step = min(step, left)
+            reached |= reached << step * x & below
+            left -= step
+            step *= 2
+        totals.append(reached)
+    total = totals.pop().bit_length() - 1
+    chosen: list[int] = []
+    for x, rest in zip(reversed(lengths), reversed(totals), strict=True):
+        times = next(k for k in range(min(int(counts[x]), total // x), -1, -1) if rest >> total - k * x & 1)
+        chosen += [x] * times
+        total -= times * x
+    return tuple(chosen)
 
 
 def best_fit(counts: np.ndarray, room: int) -> Filling:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopmarts.llm.packing import packed, packing_plan, token_pieces
+from shopmarts.llm.packing import fillings, packed, packing_plan, token_pieces
 from tests.llm.helpers import documents
 
 
@@ -52,6 +52,20 @@ def test_plan_is_optimal_on_small_cases(seed):
     assert sum(times for _, times in plan) == fewest(lengths, 20)
 
 
+def test_the_first_filling_is_the_fullest():
+    assert fillings(np.bincount([*range(494, 500), 250, 250], minlength=1025), 500)[0] == (250, 250)
+    random.seed(3)
+    for _ in range(60):
+        lengths = [random.randint(20, 200) for _ in range(random.randint(1, 14))]
+        room = random.randint(20, 400)
+        totals = {0}
+        for x in lengths:
+            totals |= {t + x for t in totals if t + x <= room}
+        ways = fillings(np.bincount(lengths, minlength=1025), room)
+        assert sum(ways[0]) == max(totals)
+        assert all(way.count(x) <= lengths.count(x) for way in ways for x in way)
+
+
 def test_plan_is_never_worse_than_best_fit():
     random.seed(1)
     for low, high, n in ((1, 1024, 700), (300, 1024, 500), (330, 400, 200), (1, 60, 900)):

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmarts.llm import bpe, exact_dedup, licenses, line_dedup, ngram_join, packing, passages, pseudonyms, quality, url_filter
+from shopmarts.llm import bpe, exact_dedup, factorisation, licenses, line_dedup, ngram_join, packing, passages, pseudonyms, quality, url_filter
 
 END_OF_TEXT = 2
 
@@ -101,3 +101,11 @@ def passages_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without lines that an earlier one already has."""
     return line_dedup.without_repeated_lines(table(spark, data_dir, "documents"))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labels of those that are not held out."""
+    docs, metadata = table(spark, data_dir, "documents"), ["n_chars"]
+    labels = table(spark, data_dir, "labels").where(~factorisation.is_held_out())
+    scored = factorisation.quality_scores(docs, factorisation.fit_machine(docs, labels, metadata), metadata)
+    return scored.select("doc_id", factorisation.is_held_out().alias("held_out"), "score", "predicted")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmarts.llm import bpe, exact_dedup, factorisation, licenses, line_dedup, ngram_join, packing, passages, pseudonyms, quality, url_filter
+from shopmarts.llm import alignment, bpe, exact_dedup, factorisation, licenses, line_dedup, ngram_join, packing, passages, pseudonyms, quality, url_filter
 
 END_OF_TEXT = 2
 
@@ -109,3 +109,8 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels").where(~factorisation.is_held_out())
     scored = factorisation.quality_scores(docs, factorisation.fit_machine(docs, labels, metadata), metadata)
     return scored.select("doc_id", factorisation.is_held_out().alias("held_out"), "score", "predicted")
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut each document, and how usual their overlaps are."""
+    return alignment.aligned_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))

@@ -34,20 +34,40 @@ def byte_level_alphabet() -> dict[str, int]:
 
 #: How byte-level vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_encodings: dict[str, object] = {}
+_encodings: dict[str, ByteLevelEncoding] = {}
 
 
-def byte_level_encoding(vocabulary: str):
+class ByteLevelEncoding:
     """The encoder for a byte-level vocabulary, given as the text of its JSON file."""
-    import tiktoken
 
-    key = str(hash(vocabulary))
-    if key not in _encodings:
+    def __init__(self, vocabulary: str):
+        import tiktoken
+
         spec = json.loads(vocabulary)
         alphabet = byte_level_alphabet()
         special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         ranks = {bytes(alphabet[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-        _encodings[key] = tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.vocabulary = vocabulary
+        self.fast = tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        #: The bytes of each id.
+        self.tokens = {i: token for token, i in ranks.items()}
+
+    def ids(self, text: str, special: bool = True) -> np.ndarray:
+        """The ids of a text; strings of special tokens in it become those tokens if ``special``, else they are ordinary text."""
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
+        except ValueError:  # white space so long that matching its end exceeds the fast library's stack
+            from tokenizers import Tokenizer
+
+            whole = Tokenizer.from_str(self.vocabulary)
+            whole.encode_special_tokens = not special
+            return np.array(whole.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def byte_level_encoding(vocabulary: str) -> ByteLevelEncoding:
+    key = str(hash(vocabulary))
+    if key not in _encodings:
+        _encodings[key] = ByteLevelEncoding(vocabulary)
     return _encodings[key]
 
 
@@ -79,7 +99,7 @@ def token_pieces(
             for at in range(0, len(texts), 256):
                 rows, pieces, starts, lengths, ids = [], [], [], [], []
                 for row, text in enumerate(texts[at : at + 256].to_pylist(), at):
-                    data = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
+                    data = encoding.ids(text or "").astype("<u4").tobytes() + end
                     n = len(data) // 4
                     edges = [0, *range(n % capacity or capacity, n, capacity), n]
                     for k in range(len(edges) - 1):

@@ -100,3 +100,13 @@ def test_empty_and_impossible_tables(spark):
     assert packed(spark.createDataFrame([], "name string, length int, `offset` string")).count() == 0
     with pytest.raises(ValueError, match="length 0"):
         packed(spark.createDataFrame([("a", 0)], "name string, length int"))
+
+
+def test_a_million_spaces_are_encoded_like_any_text(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "before" + " " * 1_500_000 + "after<|endoftext|>"
+    rows = token_pieces(documents(spark, [(1, text), (2, "short")]), path, 2).where("doc_id = 1").orderBy("piece").collect()
+    ids = np.frombuffer(b"".join(r.ids for r in rows), "<u4").tolist()
+    assert ids == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 2]

@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,53 +26,120 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shopmarts.llm.bpe import ragged
-from shopmarts.llm.hashing import slices
+from shopmarts.llm.hashing import Slice, slices
 from shopmarts.llm.packing import byte_level_encoding
 from shopmarts.llm.work import written
 
 #: Bytes of text in a block.
 BLOCK_BYTES = 32_000_000
-DIGITS = 10
+#: Bytes of text worked on at a time; larger slices repeat fewer words.
+SLICE_BYTES = 6_000_000
+#: How pieces write a space.
+SPACE = "▁"
+
+
+def buffers(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each begins."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def is_ink(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a character begins and where one ends that surely is not white space: printable ASCII, and U+00C0 to U+07FF."""
+    ascii_ = (data > 0x20) & (data < 0x7F)
+    lead = (data >= 0xC3) & (data <= 0xDF)
+    return ascii_ | lead, ascii_ | np.append(False, lead)[: len(data)]
 
 
 class Vocabulary:
-    """Encodes texts; ``data`` has the bytes of all ids one after another, from ``begin[id]`` to ``begin[id + 1]``."""
+    """Encodes segments of text; ``size_of`` has the number of bytes of each id, ``digits`` its decimal digits."""
 
     def __init__(self, tokens: list[bytes]):
-        self.begin = np.concatenate(([0], np.cumsum([len(t) for t in tokens])))
+        self.size_of = np.array([len(t) for t in tokens], np.int64)
+        self.begin = np.cumsum(self.size_of) - self.size_of
         self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        width = len(str(len(tokens)))
+        self.digits = np.array([str(i) for i in range(len(tokens))], f"S{width}").view(np.uint8).reshape(-1, width)
 
-    def sizes(self, ids: np.ndarray) -> np.ndarray:
-        return self.begin[ids + 1] - self.begin[ids]
+    def encode(self, segments: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of texts that begin with a space, where each text's own begin among them, and how many they are."""
+        raise NotImplementedError
 
     def bytes_of(self, ids: np.ndarray) -> np.ndarray:
-        return self.data[ragged(self.begin[ids], self.sizes(ids))]
+        return self.data[ragged(self.begin[ids], self.size_of[ids])]
+
+    def ids(self, segments: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As :meth:`encode`, with the number -1 for texts that the tokens' bytes do not add up to."""
+        ids, begin, size = self.encode(segments)
+        total = np.concatenate(([0], np.cumsum(self.size_of[ids])))
+        data, offsets = buffers(segments)
+        same = total[begin + size] - total[begin] == np.diff(offsets)
+        rows = np.flatnonzero(same)
+        differs = self.bytes_of(ids[ragged(begin[rows], size[rows])]) != data[ragged(offsets[rows], np.diff(offsets)[rows])]
+        same[np.repeat(rows, np.diff(offsets)[rows])[differs]] = False
+        return ids, begin, np.where(same, size, -1)
 
 
 class ByteLevelVocabulary(Vocabulary):
-    """A byte-level vocabulary, given as the text of its JSON file.  Texts get a space in front."""
+    """A byte-level vocabulary, given as the text of its JSON file."""
 
     def __init__(self, spec: str):
         self.encoding = byte_level_encoding(spec)
         tokens = self.encoding.tokens
         super().__init__([tokens.get(i, b"") for i in range(max(tokens) + 1)])
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [self.encoding.ids(" " + text, special=False) for text in texts]
+    def encode(self, segments: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Segments between which no token can reach are encoded as one text."""
+        begin, size = np.zeros(len(segments), np.int64), np.zeros(len(segments), np.int64)
+        data, offsets = buffers(segments)
+        starts, ends = is_ink(data)
+        joined = (np.diff(offsets) > 1) & starts[np.minimum(offsets[:-1] + 1, len(data) - 1)] & ends[offsets[1:] - 1]
+        data, offsets = buffers(segments.filter(pa.array(joined)))
+        found = [self.encoding.ids(data.tobytes().decode(), special=False).astype(np.int64)]
+        cuts = np.searchsorted(np.cumsum(self.size_of[found[0]]), offsets, side="right")
+        begin[joined], size[joined] = cuts[:-1], np.diff(cuts)
+        at = len(found[0])
+        for i in np.flatnonzero(~joined).tolist():
+            found.append(self.encoding.ids(segments[i].as_py(), special=False).astype(np.int64))
+            begin[i], size[i] = at, len(found[-1])
+            at += len(found[-1])
+        return np.concatenate(found), begin, size
 
 
 class PieceVocabulary(Vocabulary):
-    """A vocabulary of pieces with single bytes as fallback, given as its model file.  It adds the space itself."""
+    """A vocabulary of pieces with single bytes as fallback, given as its model file.  It adds the first space itself."""
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
         self.processor = SentencePieceProcessor(model_proto=model)
-        pieces = map(self.processor.id_to_piece, range(self.processor.get_piece_size()))
-        super().__init__([bytes([int(p[3:5], 16)]) if self.processor.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
+        pieces = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size())]
+        if any(SPACE in p.lstrip(SPACE) for p in pieces):
+            raise ValueError("the vocabulary has pieces that go on after a space")
+        super().__init__([bytes([int(p[3:5], 16)]) if self.processor.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)])
+
+    def encode(self, segments: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = self.processor.encode([x[1:] for x in segments.to_pylist()], num_threads=1)
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int64, size.sum()), np.cumsum(size) - size, size
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(ids, np.int32) for ids in self.processor.encode(texts, num_threads=1)]
+
+def segments(part: Slice) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts, each with a space in front, cut where no token of either vocabulary can reach across; and each text's first segment.
+
+    That is before a single space between two characters that surely are not white space.
+    """
+    data = np.insert(part.data, part.bounds[:-1], 0x20)
+    bounds = part.bounds + np.arange(len(part.bounds))
+    starts, ends = is_ink(data)
+    cut = data == 0x20
+    cut[:-1] &= starts[1:]
+    cut[1:] &= ends[:-1]
+    cut[bounds[:-1]] = True
+    starts = np.flatnonzero(cut)
+    offsets = np.append(starts, len(data))
+    found = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data))
+    return found.dictionary_encode(), np.searchsorted(starts, bounds)
 
 
 @lru_cache(maxsize=2)
@@ -80,79 +148,80 @@ def vocabularies(spec: str, model: bytes) -> tuple[Vocabulary, Vocabulary]:
     return ByteLevelVocabulary(spec), PieceVocabulary(model)
 
 
-def last_of_group(end_a: np.ndarray, end_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token of either side the last token of its group, numbered with B's tokens after A's.
+def token_at(end: np.ndarray) -> np.ndarray:
+    """The token that each byte belongs to, for tokens without gaps that end before the bytes ``end``."""
+    last = np.zeros(end[-1] if len(end) else 0, np.int32)
+    last[end[:-1]] = 1
+    return np.cumsum(last, dtype=np.int32)
 
-    ``end_a`` and ``end_b`` are the ends of the tokens, which leave no gaps.
-    """
+
+def last_of_group(end_a: np.ndarray, end_b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token of A and of B the last token of B in its group, given their ends and :func:`token_at` of both."""
     n = len(end_a)
-    far_b = np.searchsorted(end_b, end_a)  # the token of B that holds A's last byte
-    far_a = np.searchsorted(end_a, end_b)
-    target = np.concatenate((n + far_b, np.where(end_a[far_a] > end_b, far_a, n + np.arange(len(end_b)))))
+    far_a = at_a[end_b - 1]
+    target = np.concatenate((n + at_b[end_a - 1], np.where(end_a[far_a] > end_b, far_a, n + np.arange(len(end_b)))))
     while True:
         farther = target[target]
         if np.array_equal(farther, target):
-            return target[:n], target[n:]
+            return target[:n] - n, target[n:] - n
         target = farther
 
 
-def decimals(numbers: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The decimal digits of each number followed by its character in ``after`` (0 for none), and all lengths."""
-    power = 10 ** np.arange(DIGITS - 1, -1, -1)
-    digits = (numbers[:, None] // power % 10 + 48).astype(np.uint8)
-    digits[(numbers[:, None] < power) & (power > 1)] = 0
-    text = np.column_stack((digits, after))
-    there = text != 0
-    return text[there], there.sum(axis=1)
-
+def group_digests(digits: np.ndarray, place: np.ndarray, group: np.ndarray, side: np.ndarray, owner: np.ndarray, n: int) -> list[str]:
+    """For each of ``n`` texts the SHA-256 of its groups, written like ``a1,a2|b1;a3|b2,b3``; '' for one without tokens.
 
-def group_digests(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, owner_a: np.ndarray, owner_b: np.ndarray, n: int) -> list[str]:
-    """For each text the SHA-256 of its groups, written like ``a1,a2|b1;a3|b2,b3``; '' for one without tokens."""
-    group, side = np.concatenate((group_a, group_b)), np.repeat([0, 1], [len(a), len(b)])
-    owner = np.concatenate((owner_a, owner_b))
-    # Groups follow the text, and a group's last token is always one of B.
-    order = np.argsort(group * 2 + side, kind="stable")
+    Each token has its decimal digits, its place in this order, its group, its
+    side (0 for A, 1 for B) and its text.
+    """
+    text = np.zeros((len(place), digits.shape[1] + 1), np.uint8)
+    text[place, :-1] = digits
+    order = np.empty_like(place)
+    order[place] = np.arange(len(place))
     group, side, owner = group[order], side[order], owner[order]
-    after = np.zeros(len(order), np.uint8)
-    new_group, new_owner = group[1:] != group[:-1], owner[1:] != owner[:-1]
-    after[:-1] = np.where(new_owner, 0, np.where(new_group, ord(";"), np.where(side[1:] != side[:-1], ord("|"), ord(","))))
-    text, lengths = decimals(np.concatenate((a, b)).astype(np.int64)[order], after)
-    ends = np.concatenate(([0], np.cumsum(np.bincount(owner, lengths, minlength=n).astype(np.int64))))
-    text = text.tobytes()
-    return [hashlib.sha256(text[x:y]).hexdigest() if y > x else "" for x, y in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+    separator = np.where(group[1:] != group[:-1], ord(";"), np.where(side[1:] != side[:-1], ord("|"), ord(",")))
+    text[:-1, -1] = np.where(owner[1:] != owner[:-1], 0, separator)
+    ends = np.searchsorted(owner, np.arange(n + 1)).tolist()
+    return [hashlib.sha256(text[x:y].tobytes().replace(b"\0", b"")).hexdigest() if y > x else "" for x, y in zip(ends[:-1], ends[1:], strict=True)]
 
 
 class Aligned:
     """Counts, group digests and overlapping pairs of ids of some texts."""
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray, first: Vocabulary, second: Vocabulary):
-        n = len(bounds) - 1
-        texts = [data[x:y].tobytes().decode() for x, y in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
-        ids_a, ids_b = first.encode(texts), second.encode(texts)
-        for i, text in enumerate(texts):
-            whole = b" " + text.encode()
-            if not text or any(v.bytes_of(ids[i].astype(np.int64)).tobytes() != whole for v, ids in ((first, ids_a), (second, ids_b))):
-                ids_a[i] = ids_b[i] = np.zeros(0, np.int32)
-        self.n_a, self.n_b = (np.array([len(x) for x in ids], np.int64) for ids in (ids_a, ids_b))
-        a, b = (np.concatenate(ids).astype(np.int64) for ids in (ids_a, ids_b))
-        owner_a, owner_b = np.repeat(np.arange(n), self.n_a), np.repeat(np.arange(n), self.n_b)
+    def __init__(self, part: Slice, first: Vocabulary, second: Vocabulary):
+        n = len(part)
+        coded, text_at = segments(part)
+        which = coded.indices.to_numpy()
+        (ids_a, begin_a, size_a), (ids_b, begin_b, size_b) = first.ids(coded.dictionary), second.ids(coded.dictionary)
+        owner = np.repeat(np.arange(n), np.diff(text_at))
+        usable = np.diff(part.bounds) > 0
+        usable[owner[np.minimum(size_a, size_b)[which] < 0]] = False
+        which, owner = which[usable[owner]], owner[usable[owner]]
+        a, b = ids_a[ragged(begin_a[which], size_a[which])], ids_b[ragged(begin_b[which], size_b[which])]
+        owner_a, owner_b = np.repeat(owner, size_a[which]), np.repeat(owner, size_b[which])
+        self.n_a, self.n_b = np.bincount(owner_a, minlength=n), np.bincount(owner_b, minlength=n)
         if not len(a):
             self.n_groups = self.n_links = np.zeros(n, np.int64)
-            self.digests, self.owner, self.pair, self.times = [""] * n, a, a, a
+            self.digests, self.owner, self.pair, self.times = [""] * n, owner_a, owner_a, owner_a
             return
-        end_a, end_b = np.cumsum(first.sizes(a)), np.cumsum(second.sizes(b))
-        group_a, group_b = last_of_group(end_a, end_b)
-        self.n_groups = np.bincount(owner_b[group_b == len(a) + np.arange(len(b))], minlength=n)
-        self.digests = group_digests(a, b, group_a, group_b, owner_a, owner_b, n)
-        begin = np.searchsorted(end_b, end_a - first.sizes(a), side="right")  # the first token of B that overlaps
-        links = np.searchsorted(end_b, end_a) + 1 - begin
+        end_a, end_b = np.cumsum(first.size_of[a]), np.cumsum(second.size_of[b])
+        at_a, at_b = token_at(end_a), token_at(end_b)
+        group_a, group_b = last_of_group(end_a, end_b, at_a, at_b)
+        number_a, number_b = np.arange(len(a)), np.arange(len(b))
+        is_last = group_b == number_b
+        self.n_groups = np.bincount(owner_b[is_last], minlength=n)
+        first_of_group = np.maximum.accumulate(np.append(0, np.where(is_last, number_b + 1, 0)[:-1]))
+        place = np.concatenate((number_a + first_of_group[group_a], number_b + at_a[end_b[group_b] - 1] + 1))
+        digits = np.zeros((len(place), max(first.digits.shape[1], second.digits.shape[1])), np.uint8)
+        digits[: len(a), : first.digits.shape[1]], digits[len(a) :, : second.digits.shape[1]] = first.digits[a], second.digits[b]
+        self.digests = group_digests(digits, place, np.concatenate((group_a, group_b)), np.repeat([0, 1], [len(a), len(b)]), np.concatenate((owner_a, owner_b)), n)
+        begin = at_b[end_a - first.size_of[a]]  # the first token of B that overlaps
+        links = at_b[end_a - 1] + 1 - begin
         self.n_links = np.bincount(owner_a, links, minlength=n).astype(np.int64)
-        pair = np.repeat(a, links) * (len(second.begin) - 1) + b[ragged(begin, links)]
-        owner = np.repeat(owner_a, links)
-        order = np.lexsort((pair, owner))
-        pair, owner = pair[order], owner[order]
-        new = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (owner[1:] != owner[:-1])))
-        self.owner, self.pair, self.times = owner[new], pair[new], np.diff(np.append(new, len(pair)))
+        bits = (len(first.size_of) * len(second.size_of)).bit_length()
+        pair = np.repeat(a, links) * len(second.size_of) + b[ragged(begin, links)]
+        found = np.sort(np.repeat(owner_a, links) << bits | pair)
+        new = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        self.owner, self.pair, self.times = found[new] >> bits, found[new] & ((1 << bits) - 1), np.diff(np.append(new, len(found)))
 
 
 def lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.ListArray:
@@ -207,9 +276,9 @@ def aligned_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, id_co
         number = TaskContext.get().partitionId() << 32
         ids, parts, size = [], [], 0
         for batch in batches:
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), SLICE_BYTES):
                 ids.append(batch.column(0).slice(part.first, len(part)))
-                parts.append(Aligned(part.data, part.bounds, first, second))
+                parts.append(Aligned(part, first, second))
                 size += len(part.data)
                 if size >= block_bytes:
                     yield aligned_block(number, ids, parts)

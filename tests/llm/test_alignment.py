@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from shopmarts.llm.alignment import aligned_tokens, last_of_group
+from shopmarts.llm.alignment import aligned_tokens, last_of_group, token_at
 from tests.llm.helpers import documents
 
 
@@ -72,10 +72,10 @@ def test_groups_end_where_both_sides_end():
     for _ in range(200):
         n = int(rng.integers(1, 40))
         a, b = (np.append(np.flatnonzero(rng.random(n) < share) + 1, n + 1) for share in (0.3, 0.6))
-        last_a, last_b = last_of_group(a, b)
+        last_a, last_b = last_of_group(a, b, token_at(a), token_at(b))
         common = np.intersect1d(a, b)
-        assert (b[last_a - len(a)] == common[np.searchsorted(common, a)]).all()
-        assert (b[last_b - len(a)] == common[np.searchsorted(common, b)]).all()
+        assert (b[last_a] == common[np.searchsorted(common, a)]).all()
+        assert (b[last_b] == common[np.searchsorted(common, b)]).all()
 
 
 def test_long_white_space_and_empty_tables(spark):

@@ -116,8 +116,7 @@ def gram_dictionary(words: DataFrame, share: int = FREQUENT_SHARE) -> GramDictio
         for batch in batches:
             for _, letters in by_length(batch.column(0)):
                 for size in range(SHORTEST_GRAM, LONGEST_GRAM + 1):
-                    codes = grams(letters, size)[:, : max(letters.shape[1] - size + 2, 0)]
-                    found, times = np.unique(codes, return_counts=True)
+                    found, times = np.unique(grams(letters, size), return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(times)], names=["gram", "n"])
 
     letters = words.agg(F.sum(F.length("word"))).first()[0] or 0

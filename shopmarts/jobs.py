@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from shopmarts.operators import sketches
 from shopmarts.operators.surrogate_key import with_surrogate_key
-from shopmarts.plans import build, catchup, conform, history, marts, pipeline, quality, reports
+from shopmarts.plans import affinity, build, catchup, conform, facts, history, lifetime, marts, pipeline, publish, quality, repair, reports, versions
 from shopmarts.plans.build import DEFAULT_AS_OF, DEFAULT_RUN_TS, RunParams
-from shopmarts.session import new_work_dir
+from shopmarts.session import new_work_dir, written
 from shopmarts.operators.high_water import high_water_filter as _above_target_mark
 from shopmarts.operators.upsert import upsert
 from shopmarts.sources.landing import Landing, ingest_extracts, load_seed, read_landing, table_path
@@ -311,6 +311,20 @@ def customer_lifetime_refresh(spark: SparkSession, landing_dir: str) -> DataFram
     return r.store.write("mart_customer_lifetime", out)
 
 
+def customer_lifetime_incremental(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The customer mart after two runs, the second one working from the totals that the first one stored."""
+    r = _TwoRuns(spark, landing_dir, "customer_lifetime_incremental")
+    orders = r.store.write("customer_orders", lifetime.order_totals(r.fact1))
+    totals = r.store.write("customer_totals", lifetime.customer_totals(orders))
+    r.first_mart("mart_customer_lifetime")
+    replaced = r.fact1.join(r.delta.select("item_id"), "item_id", "left_semi")
+    changes = r.store.write("order_changes", lifetime.order_changes(r.delta, replaced))
+    orders = r.store.write("customer_orders", lifetime.updated_orders(orders, changes))
+    totals = r.store.write("customer_totals", lifetime.updated_totals(totals, orders, changes))
+    mart = marts.lifetime_of(marts.with_recency(totals, DEFAULT_PARAMS.as_of_date), r.second["dim_customer"], DEFAULT_PARAMS.run_ts)
+    return r.store.write("mart_customer_lifetime", mart)
+
+
 def sales_summary_recompute(spark: SparkSession, landing_dir: str) -> DataFrame:
     r = _TwoRuns(spark, landing_dir, "sales_summary_recompute")
     out = pipeline.sales_summary_recompute(
@@ -529,6 +543,67 @@ def deduplicated_fact_order_items(spark: SparkSession, landing_dir: str) -> Data
     return _store(spark, "deduplicated_fact").write("fact_order_items", tables["fact_order_items"])
 
 
+def _latest_tables(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
+    """All tables, lazily, from the latest version of each landed record."""
+    return build.build_all(spark, history.deduplicated(_landing(spark, landing_dir)), DEFAULT_PARAMS)
+
+
+def dim_product_history(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
+    """The versions of each product, replacing the history table at ``target``."""
+    store = TableStore(spark, target) if target else _store(spark, "product_history")
+    return store.write("dim_product_history", versions.product_history(_landing(spark, landing_dir).products))
+
+
+def dim_customer_history(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
+    """The versions of each customer, replacing the history table at ``target``."""
+    store = TableStore(spark, target) if target else _store(spark, "customer_history")
+    return store.write("dim_customer_history", versions.customer_history(_landing(spark, landing_dir).customers))
+
+
+def fact_cost_at_sale(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Order lines with the cost that their product had when they were sold."""
+    t = _latest_tables(spark, landing_dir)
+    fact = facts.build_fact(t["stg_order_items"], t["stg_orders"], t["dim_product"], with_order_ts=True)
+    return versions.cost_at_sale(fact, versions.product_history(_landing(spark, landing_dir).products))
+
+
+def returns_and_cancellations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    t = _latest_tables(spark, landing_dir)
+    return reports.returns_and_cancellations(t["fact_order_items"], t["dim_product"])
+
+
+def distinct_orders_rollup(spark: SparkSession, landing_dir: str) -> DataFrame:
+    t = _latest_tables(spark, landing_dir)
+    fact = _store(spark, "rollup").write("fact_order_items", t["fact_order_items"])
+    return reports.distinct_orders_rollup(fact, t["dim_product"], t["dim_customer"])
+
+
+def customer_account_groups(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return affinity.account_groups(build.build_staging(_landing(spark, landing_dir))["stg_customers"])
+
+
+def products_bought_together(spark: SparkSession, landing_dir: str) -> DataFrame:
+    landing = _landing(spark, landing_dir)
+    return affinity.bought_together(landing.order_items.join(landing.orders, "order_id", "left_semi"))
+
+
+def fact_repair(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
+    """Repair the incrementally loaded fact, write it to ``target`` and return what was wrong."""
+    store = TableStore(spark, target) if target else _store(spark, "fact_repair")
+    fact, expected = fact_incremental(spark, landing_dir), deduplicated_fact_order_items(spark, landing_dir)
+    problems = store.write("fact_problems", repair.fact_problems(fact, expected))
+    store.write("fact_order_items", repair.repaired(fact, expected, problems))
+    return problems
+
+
+def publish_declared_tables(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
+    """Publish dimensions, fact and marts at ``target``, without the rows that break their declaration."""
+    tables = _warehouse(spark, landing_dir)
+    fact = written(tables["fact_order_items"], "fact")
+    tables |= {"fact_order_items": fact} | build.build_marts(fact, tables, DEFAULT_PARAMS)
+    return publish.publish(spark, TableStore(spark, target) if target else _store(spark, "published"), tables)
+
+
 def conform_declared_types(spark: SparkSession, landing_dir: str) -> DataFrame:
     return conform.conform_sales_summary(_warehouse(spark, landing_dir)["mart_sales_summary"])
 

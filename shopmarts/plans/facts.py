@@ -49,6 +49,7 @@ def order_headers(stg_orders: DataFrame) -> DataFrame:
         "order_status",
         F.col("channel").alias("channel_key"),
         "order_date",
+        "order_ts",
     )
 
 
@@ -62,8 +63,12 @@ def build_fact(
     dim_product: DataFrame,
     calendar_start: dt.date = CALENDAR_START,
     calendar_end: dt.date = CALENDAR_END,
+    with_order_ts: bool = False,
 ) -> DataFrame:
-    """Attach header, calendar key and product cost to each line; compute the amounts."""
+    """Attach header, calendar key and product cost to each line; compute the amounts.
+
+    ``with_order_ts`` adds when the order was placed.
+    """
     lines = stg_order_items.select(
         "item_id", "order_id", "product_id", "quantity", "unit_price", "discount_amount", "_loaded_at"
     )
@@ -88,4 +93,5 @@ def build_fact(
         cogs.alias("cost_of_goods"),
         (net - cogs).cast(AMOUNT_TYPE).alias("gross_margin"),
         "_loaded_at",
+        *(["order_ts"] if with_order_ts else []),
     )

@@ -151,6 +151,11 @@ def customer_totals(fact: DataFrame, as_of: dt.date) -> DataFrame:
         F.min("date_key").alias("first_key"),
         F.max("date_key").alias("last_key"),
     )
+    return with_recency(totals, as_of)
+
+
+def with_recency(totals: DataFrame, as_of: dt.date) -> DataFrame:
+    """Order dates and averages for totals that have the keys of the first and last order day."""
     last = key_to_date(F.col("last_key"))
     return totals.select(
         "customer_id",
@@ -186,7 +191,12 @@ def customer_lifetime(
     **thresholds,
 ) -> DataFrame:
     """Lifetime value per customer; aggregated first, then joined to customer attributes."""
-    t = customer_totals(fact, as_of).withColumn(
+    return lifetime_of(customer_totals(fact, as_of), dim_customer, run_ts, **thresholds)
+
+
+def lifetime_of(totals: DataFrame, dim_customer: DataFrame, run_ts: dt.datetime, **thresholds) -> DataFrame:
+    """The customer lifetime mart from totals with recency."""
+    t = totals.withColumn(
         "rfm_segment",
         rfm_label(
             F.col("days_since_last_order"), F.col("total_orders"), F.col("total_spend"), **thresholds

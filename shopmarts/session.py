@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every build relies on: adaptive execution (runtime broadcast
 # choice, partition coalescing and skew-join splitting for hot keys) and a
@@ -52,3 +52,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/shopmarts/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet to a new shared folder and read back from there.
+
+    Iterative jobs cut their lineage this way, so that losing an executor never
+    repeats more than the current step.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

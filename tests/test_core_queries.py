@@ -43,6 +43,14 @@ CORE = [
     "upsert_single_key",
     "check_relationships",
     "check_accepted_values",
+    "deduplicated_fact_order_items",
+    "dim_product_history",
+    "dim_customer_history",
+    "fact_cost_at_sale",
+    "distinct_orders_rollup",
+    "customer_account_groups",
+    "products_bought_together",
+    "returns_and_cancellations",
 ]
 
 

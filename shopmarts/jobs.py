@@ -110,24 +110,20 @@ def fact_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _written_fact(spark, landing_dir, "fact")[2]
 
 
+def _published_mart(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
+    return _store(spark, name).write(name, _warehouse(spark, landing_dir)[name])
+
+
 def mart_sales_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
-    store, tables, fact = _written_fact(spark, landing_dir, "sales_summary")
-    mart = marts.sales_summary(fact, tables["dim_customer"], DEFAULT_PARAMS.run_ts)
-    return store.write("mart_sales_summary", mart)
+    return _published_mart(spark, landing_dir, "mart_sales_summary")
 
 
 def mart_customer_lifetime(spark: SparkSession, landing_dir: str) -> DataFrame:
-    store, tables, fact = _written_fact(spark, landing_dir, "customer_lifetime")
-    mart = marts.customer_lifetime(
-        fact, tables["dim_customer"], DEFAULT_PARAMS.as_of_date, DEFAULT_PARAMS.run_ts
-    )
-    return store.write("mart_customer_lifetime", mart)
+    return _published_mart(spark, landing_dir, "mart_customer_lifetime")
 
 
 def mart_product_performance(spark: SparkSession, landing_dir: str) -> DataFrame:
-    store, tables, fact = _written_fact(spark, landing_dir, "product_performance")
-    mart = marts.product_performance(fact, tables["dim_product"], DEFAULT_PARAMS.run_ts)
-    return store.write("mart_product_performance", mart)
+    return _published_mart(spark, landing_dir, "mart_product_performance")
 
 
 def rfm_segments(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -611,9 +607,11 @@ def conform_declared_types(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ------------------------------------------------------------ seed and ingest
 
 
-def seed_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+def seed_load(spark: SparkSession, landing_dir: str, target: str | None = None) -> DataFrame:
+    """Replace the channel seed in the store at ``target``; by default in a new one."""
+    store = TableStore(spark, target) if target else _store(spark, "seed")
     lookup = load_seed(spark, table_path(landing_dir, CHANNEL_TABLE), fmt="parquet")
-    return _store(spark, "seed").write("channel_lookup", lookup)
+    return store.write("channel_lookup", lookup)
 
 
 def landing_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -656,6 +654,11 @@ def stream_load_volume(spark: SparkSession, landing_dir: str) -> DataFrame:
     return streaming.stream_load_volume(spark, landing_dir, work, ckpt)
 
 
+def stream_missing_headers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    work, ckpt = _stream_dirs(spark, "stream_missing_headers")
+    return streaming.stream_missing_headers(spark, landing_dir, f"{work}/reports", ckpt)
+
+
 # ------------------------------------------------------------ scans and sinks
 
 

@@ -35,6 +35,8 @@ from shopmarts.llm.work import written
 COUNT_BITS, MARK_BITS = 18, 21
 #: The fewest 64-bit words of a set's bitmap; children per tree node; classes of one key in one task.
 BITMAP_WORDS, FANOUT, PART = 8, 8, 50_000
+#: So many keys of each class are at hand to tell whether a pair is found under an earlier key too.
+FIRST_KEYS = 32
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -61,8 +63,8 @@ def needed(size: np.ndarray | int, percent: int) -> np.ndarray | int:
 
 
 def bitmap(hashes: np.ndarray) -> np.ndarray:
-    """One bit for each hash, by its lowest bits, in at least four times as many bits as hashes."""
-    words = max(BITMAP_WORDS, 1 << max((len(hashes) - 1).bit_length() - 4, 0))
+    """One bit for each hash, by its lowest bits, in at least 16 times as many bits as hashes."""
+    words = max(BITMAP_WORDS, 1 << max((len(hashes) - 1).bit_length() - 2, 0))
     bits = np.zeros(words * 64, bool)
     bits[hashes % np.uint64(words * 64)] = True
     return np.packbits(bits).view(np.uint64)
@@ -265,12 +267,15 @@ def similar_groups(
         .select("key", F.expr(f"int((n - 1) div {PART}) + 1").alias("parts"))
     )
     own = F.pmod(F.xxhash64("class"), "parts").cast("int")
+    at_keys = written(grouped.join(mixed_keys, "key"), "mixed-keys")
+    first_keys = at_keys.groupBy("class").agg(F.slice(F.sort_array(F.collect_list("key")), 1, FIRST_KEYS).alias("keys"))
     placed = (
-        grouped.join(mixed_keys, "key").withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+        at_keys.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
         .select("key", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "class", "group")
     )
-    compared = placed.join(bitmaps.withColumnRenamed("data", "bits"), "class").repartition("key", "one", "two").sortWithinPartitions("key", "one", "two", "own", "size")
-    found = compared.select("key", "one", "two", "own", "class", "group", "size", "bits").mapInArrow(lambda batches: candidates(batches, percent), "a long, b long")
+    described_classes = bitmaps.withColumnRenamed("data", "bits").join(first_keys, "class")
+    compared = placed.join(described_classes, "class").repartition("key", "one", "two").sortWithinPartitions("key", "one", "two", "own", "size")
+    found = compared.select("key", "one", "two", "own", "class", "group", "size", "bits", "keys").mapInArrow(lambda batches: candidates(batches, percent), "a long, b long")
     more = verified(found.distinct())
     groups = components(links.union(more))
 
@@ -306,7 +311,7 @@ def compared_pairs(pairs: DataFrame, sets: DataFrame, percent: int, exact: bool)
 def candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs of classes that may be similar, from rows that come block by block.
 
-    Rows: key, both parts of the block, own part, class, group, size, bitmap.
+    Rows: key, both parts of the block, own part, class, group, size, bitmap, first keys.
     """
     rest: pa.Table | None = None
     for batch in batches:
@@ -331,7 +336,8 @@ def block_pairs(rows: pa.Table, cuts: np.ndarray, percent: int) -> Iterator[pa.R
     found = []
     block = np.searchsorted(cuts, np.arange(len(rows)), side="right")
     own, classes, groups, sizes = (rows[c].to_numpy() for c in ("own", "class", "group", "size"))
-    data = rows["bits"].combine_chunks()
+    data, key = rows["bits"].combine_chunks(), rows["key"].to_numpy()
+    keys = padded(rows["keys"].combine_chunks())
     widths = pc.binary_length(data).to_numpy() // 8
     for width in np.unique(widths).tolist():
         at = np.flatnonzero((widths == width) | (widths == 2 * width))
@@ -344,7 +350,9 @@ def block_pairs(rows: pa.Table, cuts: np.ndarray, percent: int) -> Iterator[pa.R
         narrow = widths[at] == width
         for i, j in level_pairs(leaves(bits, sizes[at], groups[at]), block[at], own[at], percent):
             keep = narrow[i] | narrow[j]
-            found.append(pair_rows(classes[at], i[keep], j[keep]))
+            i, j = at[i[keep]], at[j[keep]]
+            keep = ~found_before(key[i], keys, i, j)
+            found.append(pair_rows(classes, i[keep], j[keep]))
             if sum(map(len, found)) > 100_000:
                 yield unique_pairs(found)
                 found = []
@@ -352,6 +360,24 @@ def block_pairs(rows: pa.Table, cuts: np.ndarray, percent: int) -> Iterator[pa.R
         yield unique_pairs(found)
 
 
+def padded(lists: pa.ListArray) -> np.ndarray:
+    """The lists as rows of equal length."""
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+    out = np.full((len(lists), FIRST_KEYS), np.iinfo(np.int64).max)
+    out[np.arange(FIRST_KEYS) < sizes[:, None]] = lists.flatten().to_numpy()
+    return out
+
+
+def found_before(key: np.ndarray, keys: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Whether rows i and j have a common key before ``key``; near copies share many, and one is enough to find them."""
+    out = np.zeros(len(i), bool)
+    for at in range(0, len(i), 4096):
+        some = slice(at, at + 4096)
+        one, two = keys[i[some]], keys[j[some]]
+        out[some] = ((one[:, :, None] == two[:, None, :]).any(axis=2) & (one < key[some, None])).any(axis=1)
+    return out
+
+
 def level_pairs(level: Level, block: np.ndarray, own: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows of one block that may be similar: all pairs of small blocks at once, large ones by their trees."""
     starts = np.concatenate(([0], np.flatnonzero(block[1:] != block[:-1]) + 1))

@@ -2,11 +2,12 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shopmarts.llm import ngram_join
 from shopmarts.llm.components import components
-from shopmarts.llm.ngram_join import BITMAP_WORDS, bitmap, folded, leaves, similar_groups, similar_pairs, tree
+from shopmarts.llm.ngram_join import BITMAP_WORDS, bitmap, folded, found_before, leaves, padded, similar_groups, similar_pairs, tree
 from tests.llm.helpers import documents, lower_ascii, split_words
 
 
@@ -89,3 +90,9 @@ def test_components_of_chains_stars_and_nothing(spark):
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**dict.fromkeys(range(11, 41), 10), **dict.fromkeys(range(101, 150), 100), 3: -5}
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_a_pair_is_found_under_its_first_common_key_only():
+    keys = padded(pa.array([[1, 4, 9], [2, 4, 9], [4], []], pa.list_(pa.int64())))
+    one, two = np.array([0, 0, 0, 0, 1]), np.array([1, 1, 2, 3, 2])
+    assert found_before(np.array([4, 9, 9, 9, 4]), keys, one, two).tolist() == [False, True, True, False, False]

@@ -11,6 +11,9 @@ Documents with equal shingle sets form one class, and classes are compared.
     them finds the pairs that may be similar.  Its nodes hold the bitmaps of
     their sets combined by OR and the range of their sizes; two nodes are
     compared further only if the largest possible overlap suffices.
+    A first pass returns only pairs that connect groups which no other pair
+    connects yet, so a group of near copies gives about as many pairs as members.
+    The second pass returns all pairs between the groups that are still apart.
 4.  Every pair found is verified on its full shingle sets.
 
 No step lists the pairs within a group of near copies, and none drops a pair
@@ -260,24 +263,25 @@ def similar_groups(
     links = verified(members.where("class != first").select(F.col("first").alias("a"), F.col("class").alias("b")).distinct())
     groups = components(links)
 
-    grouped = members.join(groups, F.col("class") == F.col("node"), "left").select("key", "class", F.coalesce("component", "class").alias("group"))
-    mixed_keys = (
-        grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"), F.sum(F.xxhash64("class").cast("decimal(20,0)")).alias("who"))
-        .where("low < high").groupBy("n", "who").agg(F.min("key").alias("key"))  # keys with the same classes give the same pairs
-        .select("key", F.expr(f"int((n - 1) div {PART}) + 1").alias("parts"))
-    )
-    own = F.pmod(F.xxhash64("class"), "parts").cast("int")
-    at_keys = written(grouped.join(mixed_keys, "key"), "mixed-keys")
-    first_keys = at_keys.groupBy("class").agg(F.slice(F.sort_array(F.collect_list("key")), 1, FIRST_KEYS).alias("keys"))
-    placed = (
-        at_keys.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
-        .select("key", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "class", "group")
-    )
-    described_classes = bitmaps.withColumnRenamed("data", "bits").join(first_keys, "class")
-    compared = placed.join(described_classes, "class").repartition("key", "one", "two").sortWithinPartitions("key", "one", "two", "own", "size")
-    found = compared.select("key", "one", "two", "own", "class", "group", "size", "bits", "keys").mapInArrow(lambda batches: candidates(batches, percent), "a long, b long")
-    more = verified(found.distinct())
-    groups = components(links.union(more))
+    for spanning in (True, False):
+        grouped = members.join(groups, F.col("class") == F.col("node"), "left").select("key", "class", F.coalesce("component", "class").alias("group"))
+        mixed_keys = (
+            grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"), F.sum(F.xxhash64("class").cast("decimal(20,0)")).alias("who"))
+            .where("low < high").groupBy("n", "who").agg(F.min("key").alias("key"))  # keys with the same classes give the same pairs
+            .select("key", F.expr(f"int((n - 1) div {PART}) + 1").alias("parts"))
+        )
+        own = F.pmod(F.xxhash64("class"), "parts").cast("int")
+        at_keys = written(grouped.join(mixed_keys, "key"), "mixed-keys")
+        first_keys = at_keys.groupBy("class").agg(F.slice(F.sort_array(F.collect_list("key")), 1, FIRST_KEYS).alias("keys"))
+        placed = (
+            at_keys.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+            .select("key", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "class", "group")
+        )
+        described_classes = bitmaps.withColumnRenamed("data", "bits").join(first_keys, "class")
+        compared = placed.join(described_classes, "class").repartition("key", "one", "two").sortWithinPartitions("key", "one", "two", "own", "size")
+        found = compared.select("key", "one", "two", "own", "class", "group", "size", "bits", "keys").mapInArrow(lambda batches, spanning=spanning: candidates(batches, percent, spanning), "a long, b long")
+        links = links.union(verified(found.distinct()))
+        groups = components(links)
 
     named = described.join(groups, F.col("class") == F.col("node"), "left").select("id", "n_shingles", F.coalesce("component", "class").alias("group"))
     least = named.where("group IS NOT NULL").groupBy("group").agg(F.min("id").alias("least"))
@@ -308,26 +312,48 @@ def compared_pairs(pairs: DataFrame, sets: DataFrame, percent: int, exact: bool)
     return close.join(one, "a").join(two, "b").mapInArrow(check, "a long, b long")
 
 
-def candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+class Joined:
+    """Groups joined so far, as trees of parents."""
+
+    def __init__(self):
+        self.parent: dict[int, int] = {}
+
+    def top(self, group: int) -> int:
+        while (above := self.parent.get(group, group)) != group:
+            self.parent[group] = group = self.parent.get(above, above)
+        return group
+
+    def join(self, one: int, two: int) -> bool:
+        """Join two groups; false if they were joined already."""
+        one, two = self.top(one), self.top(two)
+        self.parent[one] = two
+        return one != two
+
+
+def candidates(batches: Iterator[pa.RecordBatch], percent: int, spanning: bool) -> Iterator[pa.RecordBatch]:
     """Pairs of classes that may be similar, from rows that come block by block.
 
+    If ``spanning``, a pair is left out if others of this task connect its groups
+    already.
+
     Rows: key, both parts of the block, own part, class, group, size, bitmap, first keys.
     """
     rest: pa.Table | None = None
+    joined = Joined() if spanning else None
     for batch in batches:
         rows = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
         block = [rows[c].to_numpy() for c in ("key", "one", "two")]
         cuts = np.flatnonzero(np.logical_or.reduce([x[1:] != x[:-1] for x in block])) + 1
         if len(cuts):
-            yield from block_pairs(rows.slice(0, cuts[-1]), cuts[:-1], percent)
+            yield from block_pairs(rows.slice(0, cuts[-1]), cuts[:-1], percent, joined)
             rest = rows.slice(cuts[-1])
         else:
             rest = rows
     if rest is not None and len(rest):
-        yield from block_pairs(rest, np.zeros(0, np.int64), percent)
+        yield from block_pairs(rest, np.zeros(0, np.int64), percent, joined)
 
 
-def block_pairs(rows: pa.Table, cuts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+def block_pairs(rows: pa.Table, cuts: np.ndarray, percent: int, joined: Joined | None) -> Iterator[pa.RecordBatch]:
     """Candidate pairs within each block of rows; ``cuts`` are the places where a new block begins.
 
     Similar sets have bitmaps of equal width, or one of twice the other's, so
@@ -352,7 +378,11 @@ def block_pairs(rows: pa.Table, cuts: np.ndarray, percent: int) -> Iterator[pa.R
             keep = narrow[i] | narrow[j]
             i, j = at[i[keep]], at[j[keep]]
             keep = ~found_before(key[i], keys, i, j)
-            found.append(pair_rows(classes, i[keep], j[keep]))
+            i, j = i[keep], j[keep]
+            if joined:
+                keep = np.array([joined.join(a, b) for a, b in zip(groups[i].tolist(), groups[j].tolist(), strict=True)], bool)
+                i, j = i[keep], j[keep]
+            found.append(pair_rows(classes, i, j))
             if sum(map(len, found)) > 100_000:
                 yield unique_pairs(found)
                 found = []

@@ -7,20 +7,17 @@ Before the sets themselves are compared, a pair must pass three bounds on its
 overlap: by the sizes, by the positions of the shared word, and by the parity
 of the words in 64 groups.
 
-Lines that meet under a word are first compared with one of them, the leader.
-Lines similar to it are settled; only pairs with an unsettled line are looked
-at further.  A line with thousands of variants thus costs as many comparisons,
-not their square.  All of it is DataFrame operations.
+Lines that meet under a word are first compared with the earliest of them, the
+leader.  A line similar to it is settled, since one earlier match is enough to
+remove it; only the others are compared with all earlier ones.  A line with
+thousands of variants thus costs as many comparisons, not their square.  All of it is DataFrame operations.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmarts.llm.components import components
 from shopmarts.llm.work import written
 
 PERCENT = 80
@@ -31,6 +28,8 @@ FREQUENT = 4
 #: Up to this size a similar line has the same words, or one more or fewer.
 SHORT = 7
 MARK_BITS = 20
+#: Matches a line with a word: anything but ASCII white space.
+WORD = r"[^ \t\x0B\f\r\n]"
 
 
 def words_of(text: Column) -> Column:
@@ -116,16 +115,16 @@ def may_be_similar(a: str, b: str) -> Column:
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Lines that repeat an earlier one: ``id``, ``line``, and ``first_id`` and ``first_line`` where it stands first.
+    """Lines that an earlier one resembles: ``id``, ``line``, and ``first_id`` and ``first_line`` of an earlier one.
 
-    Lines are linked if their word sets are similar; of all lines linked
-    directly or through others, the first by id and position is the earlier one.
+    Lines are ordered by id and position.  Lines with the same words form a class
+    that stands where its first line does, and classes are compared.
     """
     source = docs.select(id_col, text_col).where(F.col(id_col).isNotNull())
     ranks, frequent = rarity(source, text_col)
     words, size = F.col("words"), F.size("words")
     ranked = number_table(ranks, "int")
-    all_lines = contents(source, id_col, text_col).withColumn("words", numbered(F.col("content"), ranked)).where(size > 0)
+    all_lines = contents(source, id_col, text_col).where(F.col("content").rlike(WORD)).withColumn("words", numbered(F.col("content"), ranked))
     keys, positions = keys_of(words, size, frequent)
     is_long, is_short = size > SHORT, size.between(SHORT // 2 + 2, SHORT + 1)
     lines = written(
@@ -136,27 +135,31 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         ),
         "lines",
     )
-
-    long_lines = lines.where(F.col("size") > SHORT).select("class", "size", "parity", "keys", "places").dropDuplicates(["class"])
-    listed = long_lines.select("class", "size", "parity", F.explode(F.arrays_zip("keys", "places")).alias("at")).select("at.keys", "class", "size", "at.places", "parity")
-    one, two, lead = (listed.toDF("key", *[f"{name}_{c}" for c in ("class", "size", "place", "parity")]) for name in ("one", "two", "lead"))
-    leaders = one.groupBy("key").agg(F.min("one_class").alias("lead_class"))
-    led = one.join(leaders.join(lead, ["key", "lead_class"]), "key").where("one_class != lead_class").withColumn("near", may_be_similar("one", "lead"))
-    pairs = written(led.where("near").select(F.col("lead_class").alias("a"), F.col("one_class").alias("b")).distinct(), "line-pairs")
-    first_links = verified(pairs, source, lines, ranked, id_col, text_col)
-
-    failed = pairs.join(first_links, ["a", "b"], "left_anti").select(F.col("a").alias("lead_class"), F.col("b").alias("one_class"), F.lit(True).alias("failed"))
-    unsettled = led.join(failed, ["lead_class", "one_class"], "left").where("NOT near OR failed")
-    more = unsettled.join(two, "key").where((F.col("one_class") != F.col("two_class")) & may_be_similar("one", "two"))
-    more = written(more.select(F.least("one_class", "two_class").alias("a"), F.greatest("one_class", "two_class").alias("b")).distinct(), "line-pairs")
+    firsts = written(lines.groupBy("class").agg(F.min(F.struct("id", "line")).alias("at"), F.first("size").alias("size")), "line-classes")
+
+    long_lines = lines.where(F.col("size") > SHORT).select("class", "size", "parity", "keys", "places").dropDuplicates(["class"]).join(firsts.drop("size"), "class")
+    listed = long_lines.select("class", "at", "size", "parity", F.explode(F.arrays_zip("keys", "places")).alias("key")).select("key.keys", "class", "at", "size", "key.places", "parity")
+    one, two, lead = (listed.toDF("key", *[f"{name}_{c}" for c in ("class", "at", "size", "place", "parity")]) for name in ("one", "two", "lead"))
+    leaders = lead.groupBy("key").agg(F.min(F.struct("lead_at", *[c for c in lead.columns if c not in ("key", "lead_at")])).alias("lead"), F.count("*").alias("n"))
+    led = one.join(leaders.where("n > 1").select("key", "lead.*"), "key").where("one_class != lead_class")
+    pairs = written(led.where(may_be_similar("one", "lead")).select(F.col("lead_class").alias("a"), F.col("one_class").alias("b")).distinct(), "line-pairs")
+    by_leader = verified(pairs, source, lines, ranked, id_col, text_col)
+
+    # One earlier line is enough; only classes without one are compared with all that stand before them.
+    unsettled = led.join(by_leader.select(F.col("b").alias("one_class")).distinct(), "one_class", "left_anti")
+    more = unsettled.join(two, "key").where((F.col("two_at") < F.col("one_at")) & (F.col("two_class") != F.col("lead_class")) & may_be_similar("one", "two"))
+    more = written(more.select(F.col("two_class").alias("a"), F.col("one_class").alias("b")).distinct(), "line-pairs")
+    found = by_leader.union(verified(more, source, lines, ranked, id_col, text_col))
 
     shorter = lines.select(F.explode("shorter").alias("a"), F.col("class").alias("b")).distinct()
-    one_off = shorter.join(lines.where(F.col("size").between(SHORT // 2 + 1, SHORT)).select(F.col("class").alias("a")).distinct(), "a")  # one word apart, so similar
-    groups = components(reduce(DataFrame.union, [first_links, verified(more, source, lines, ranked, id_col, text_col), one_off]))
+    one_off = shorter.join(firsts.where(F.col("size").between(SHORT // 2 + 1, SHORT)).select(F.col("class").alias("a")), "a")  # one word apart, so similar
+    found = found.union(one_off.union(one_off.select("b", "a")))
+    one, two = (firsts.select(F.col("class").alias(c), F.col("at").alias(f"at_{c}")) for c in "ab")
+    earlier = found.join(one, "a").join(two, "b").where("at_a < at_b").groupBy(F.col("b").alias("class")).agg(F.min("at_a").alias("earlier"))
 
-    named = lines.join(groups, F.col("class") == F.col("node"), "left").select("id", "line", F.coalesce("component", "class").alias("group"))
-    firsts = named.groupBy("group").agg(F.min(F.struct("id", "line")).alias("first"))
-    return named.join(firsts, "group").where("id != first.id OR line != first.line").select("id", "line", F.col("first.id").alias("first_id"), F.col("first.line").alias("first_line"))
+    placed = lines.select("id", "line", "class").join(firsts.select("class", "at").join(earlier, "class", "left"), "class")
+    again = placed.withColumn("first", F.coalesce("earlier", "at")).where("earlier IS NOT NULL OR id != at.id OR line != at.line")
+    return again.select("id", "line", F.col("first.id").alias("first_id"), F.col("first.line").alias("first_line"))
 
 
 def verified(pairs: DataFrame, source: DataFrame, lines: DataFrame, ranks: Column, id_col: str, text_col: str) -> DataFrame:
@@ -184,9 +187,10 @@ def verified(pairs: DataFrame, source: DataFrame, lines: DataFrame, ranks: Colum
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", count_col: str = "n_removed") -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, and ``count_col``, the number of lines removed.
 
-    Two lines are linked if their sets of words have a Jaccard similarity of
-    0.8 at least, whatever the order of the words and the case of A-Z; of lines
-    linked directly or through others only the first stays, by id and position.
+    A line is removed if its set of words has a Jaccard similarity of 0.8 at
+    least with that of an earlier line, by id and position, whatever the order of
+    the words and the case of A-Z.  The earlier line counts even if it is removed
+    itself.
     Lines without a word stay, and so does a text with nothing to remove, null
     included.  Rows without an id stay as they are; rows that repeat an id lose
     the same lines.  Other columns are unchanged; one already named

@@ -5,16 +5,13 @@ import pytest
 
 from shopmarts.llm.line_dedup import without_repeated_lines
 from tests.llm.helpers import documents, lower_ascii, split_words
-from tests.llm.test_ngram_join import smallest_reachable
 
 
 def expected(rows):
-    """Each text without the lines that a comparison of all pairs links to an earlier one."""
+    """Each text without the lines that resemble an earlier one, by a comparison of all pairs."""
     lines = sorted((i, k, frozenset(split_words(lower_ascii(line)))) for i, t in rows if i is not None for k, line in enumerate((t or "").split("\n")))
     lines = [x for x in lines if x[2]]
-    links = [(a, b) for a, b in combinations(range(len(lines)), 2) if 100 * len(lines[a][2] & lines[b][2]) >= 80 * len(lines[a][2] | lines[b][2])]
-    first = smallest_reachable(range(len(lines)), links)
-    gone = {(i, k) for n, (i, k, _) in enumerate(lines) if first[n] != n}
+    gone = {lines[b][:2] for a, b in combinations(range(len(lines)), 2) if 100 * len(lines[a][2] & lines[b][2]) >= 80 * len(lines[a][2] | lines[b][2])}
     return {i: t if t is None else "\n".join(line for k, line in enumerate(t.split("\n")) if (i, k) not in gone) for i, t in rows}
 
 
@@ -50,3 +47,10 @@ def test_rows_without_id_and_an_empty_table(spark):
     got = without_repeated_lines(documents(spark, [(None, "a b c"), (1, "a b c"), (2, "a b c"), (2, "a b c")]))
     assert sorted((r.doc_id or 0, r.text, r.n_removed) for r in got.collect()) == [(0, "a b c", 0), (1, "a b c", 0), (2, "", 1), (2, "", 1)]
     assert without_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_a_line_stays_if_only_a_later_one_resembles_it(spark):
+    words = [f"w{i}" for i in range(10)]
+    a, between, c = words, [*words[:9], "x"], [*words[:8], "x", "y"]
+    rows = [(1, " ".join(a)), (2, " ".join(c)), (3, " ".join(between))]
+    assert [r.text for r in without_repeated_lines(documents(spark, rows)).orderBy("doc_id").collect()] == [rows[0][1], rows[1][1], ""]

@@ -31,7 +31,7 @@ from shopmarts.llm.packing import byte_level_encoding
 from shopmarts.llm.work import written
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 16_000_000
 #: How pieces write a space.
 SPACE = "▁"
 

@@ -4,8 +4,9 @@ Each stage takes ``(spark, docs, data_dir)``.  ``run`` applies them in order,
 starting from the table ``documents`` in ``data_dir``, and writes what each one
 keeps, so that a lost executor costs one stage at most.
 
-Stages that drop documents do so by id: rows that share an id stay or go
-together, and rows without one go.
+Each stage reads its documents from files, and tells rows apart by the file and
+position they come from.  So rows that share an id, or have none, are judged
+each on its own.
 """
 
 from __future__ import annotations
@@ -21,25 +22,44 @@ from shopmarts.llm.quality import fit_quality_model, quality_verdicts
 from shopmarts.llm.work import written
 
 
-def keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``ids``."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+#: Tells rows apart, and orders them by id, those without one last.
+ROW = "__row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, read from files, with the column ``ROW``."""
+    read = docs.metadataColumn("_metadata")
+    row = F.struct(
+        F.isnull("doc_id").alias("no_id"),
+        F.coalesce("doc_id", F.lit(0)).alias("id"),
+        read["file_path"].alias("file"),
+        read["row_index"].alias("at"),
+    )
+    return docs.withColumn(ROW, row)
+
+
+def keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``rows`` names, without ``ROW``."""
+    return docs.join(rows.select(ROW), ROW, "left_semi").drop(ROW)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops short, repetitive and low-quality documents."""
     model = fit_quality_model(docs, jobs.table(spark, data_dir, "labels"))
-    return keep(docs, quality_verdicts(docs, model).where("kept"))
+    rows = numbered(docs)
+    return keep(rows, quality_verdicts(rows, model, id_col=ROW).where("kept")).select(docs.columns)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one of all documents with the same text, and one of rows that repeat it under one id."""
-    return keep(docs, exact_groups(docs).where("kept")).dropDuplicates(["doc_id", "text"])
+    """Keeps one of all documents with the same text, the one with the smallest id."""
+    rows = numbered(docs)
+    return keep(rows, exact_groups(rows, id_col=ROW).where("kept")).select(docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document, the one with the smallest id, of each group of near duplicates."""
-    return keep(docs, similar_groups(docs).where("doc_id = component_id"))
+    rows = numbered(docs)
+    return keep(rows, similar_groups(rows, id_col=ROW).where(F.col(ROW) == F.col("component_id"))).select(docs.columns)
 
 
 def pseudonyms(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

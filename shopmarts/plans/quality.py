@@ -176,7 +176,12 @@ def _stacked_accepted(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _stacked_relationships(tables: dict[str, DataFrame]) -> DataFrame:
-    children = _stacked(tables, [(ct, c) for ct, c, _, _ in RELATIONSHIPS])
+    # Counted per value before the join, so that a value held by many rows is one row there.
+    children = (
+        _stacked(tables, [(ct, c) for ct, c, _, _ in RELATIONSHIPS])
+        .groupBy("table_name", "column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     parents = _union(
         [
             tables[pt].select(
@@ -187,7 +192,7 @@ def _stacked_relationships(tables: dict[str, DataFrame]) -> DataFrame:
         ]
     ).distinct()
     orphans = children.join(parents, ["table_name", "column_name", "value"], "left_anti")
-    found = orphans.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("failures"))
+    found = orphans.groupBy("table_name", "column_name").agg(F.sum("n").alias("failures"))
     spark = next(iter(tables.values())).sparkSession
     return _with_zero_failures(
         found, _catalogue([(ct, c) for ct, c, _, _ in RELATIONSHIPS], "relationships", spark)

@@ -1,5 +1,7 @@
 """Staging, dimension, fact, mart and report jobs against their reference SQL."""
 
+from collections import Counter
+
 import pytest
 
 from shopmarts import jobs
@@ -79,3 +81,29 @@ def test_check_suite_catalogue_and_failures(spark, odd):
     for k, v in kinds.items():
         assert any(r["status"] == "fail" and r["failures"] > 0 for r in v), k
     assert all((r["status"] == "pass") == (r["failures"] == 0) for r in rows)
+
+
+def test_every_failure_count_equals_a_count_by_hand(spark, odd):
+    from shopmarts.plans import quality
+
+    tables = {**jobs._landing_tables(spark, odd), **jobs._built_tables(spark, odd)}
+    rows = {}
+    for name in quality.NOT_NULL | quality.UNIQUE:
+        rows[name] = [{k.lower(): v for k, v in r.asDict().items()} for r in tables[name].collect()]
+
+    def values(table, column):
+        return [r[column.lower()] for r in rows[table] if r[column.lower()] is not None]
+
+    expected = {}
+    for table, columns in quality.NOT_NULL.items():
+        for c in columns:
+            expected[table, c.lower(), "not_null"] = len(rows[table]) - len(values(table, c))
+    for table, c in quality.UNIQUE.items():
+        expected[table, c, "unique"] = sum(n > 1 for n in Counter(values(table, c)).values())
+    for table, c, accepted in quality.ACCEPTED_VALUES:
+        expected[table, c, "accepted_values"] = len(set(values(table, c)) - set(accepted))
+    for table, c, parent, key in quality.RELATIONSHIPS:
+        known = set(values(parent, key))
+        expected[table, c, "relationships"] = sum(v not in known for v in values(table, c))
+    found = {(r.table_name, r.column_name, r.check_name): r.failures for r in quality.check_suite(tables).collect()}
+    assert found == expected

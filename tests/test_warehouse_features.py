@@ -6,8 +6,10 @@ import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from shopmarts import jobs
-from shopmarts.plans import affinity, lifetime, marts, publish, repair, versions
+from shopmarts.plans import affinity, lifetime, marts, publish, repair, reports, versions
 from shopmarts.session import new_work_dir
 from shopmarts.sources.store import TableStore
 
@@ -128,3 +130,17 @@ def test_stored_customer_totals_give_the_mart_of_the_whole_fact(spark, odd):
     customers = jobs._warehouse(spark, odd)["dim_customer"]
     whole = marts.customer_lifetime(jobs.fact_incremental(spark, odd), customers, params.as_of_date, params.run_ts)
     assert rows(jobs.customer_lifetime_incremental(spark, odd)) == rows(whole)
+
+
+def test_daily_figures_count_ids_apart_from_the_sums(spark):
+    rows = [
+        (20250101, "o1", "c1", 2, "5.0000"), (20250101, "o1", "c1", 1, "3.0000"), (20250101, "o2", "c1", None, None),
+        (20250101, None, "c2", 1, "1.0000"), (20250102, "o1", None, 4, "2.0000"), (None, "o3", "c3", 1, "9.0000"), (None, None, None, 1, None),
+    ]
+    fact = spark.createDataFrame(rows, "date_key int, order_id string, customer_id string, quantity int, amount string")
+    fact = fact.select("*", *[F.col("amount").cast("decimal(38,4)").alias(c) for c in ("gross_revenue", "net_revenue", "cost_of_goods", "gross_margin")])
+    got = reports.daily_kpis(fact)
+    figures = {r.date_key: (r.orders, r.customers, r.units, r.net_revenue and float(r.net_revenue)) for r in got.collect()}
+    assert figures == {20250101: (2, 2, 4, 9.0), 20250102: (1, 0, 4, 2.0), None: (1, 1, 2, 9.0)}
+    # an Expand would repeat every line, with its amounts, for each kind of id
+    assert "Expand" not in got._jdf.queryExecution().optimizedPlan().toString()

@@ -81,6 +81,12 @@ def test_repair_mends_each_kind_of_problem(spark):
     assert rows(mended) == rows(expected) and repair.fact_problems(mended, expected).isEmpty()
 
 
+def test_compared_rows_are_shuffled_once(spark):
+    fact = spark.createDataFrame([("a", 1), ("b", 2)], "item_id string, quantity int")
+    plan = repair.fact_problems(fact, fact)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_a_repaired_fact_needs_no_second_repair(spark, odd):
     target = new_work_dir(spark, "test-repair")
     assert jobs.fact_repair(spark, odd, target).count() > 0

@@ -8,6 +8,7 @@ import pytest
 from shopmarts.llm import ngram_join
 from shopmarts.llm.components import components
 from shopmarts.llm.ngram_join import BITMAP_WORDS, bitmap, folded, found_before, leaves, padded, similar_groups, similar_pairs, tree
+from shopmarts.llm.work import written
 from tests.llm.helpers import documents, lower_ascii, split_words
 
 
@@ -96,3 +97,17 @@ def test_a_pair_is_found_under_its_first_common_key_only():
     keys = padded(pa.array([[1, 4, 9], [2, 4, 9], [4], []], pa.list_(pa.int64())))
     one, two = np.array([0, 0, 0, 0, 1]), np.array([1, 1, 2, 3, 2])
     assert found_before(np.array([4, 9, 9, 9, 4]), keys, one, two).tolist() == [False, True, True, False, False]
+
+
+def test_shingles_that_no_other_text_has_are_not_written(spark, monkeypatch):
+    sizes = []
+
+    def counted(df, label):
+        out = written(df, label)
+        sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(ngram_join, "written", counted)
+    docs = documents(spark, [(i, " ".join(f"w{i}x{k}" for k in range(100))) for i in range(20)])
+    assert ngram_join.similar_groups(docs).where("doc_id = component_id").count() == 20
+    assert max(sizes) == 20

@@ -111,3 +111,19 @@ def test_shingles_that_no_other_text_has_are_not_written(spark, monkeypatch):
     docs = documents(spark, [(i, " ".join(f"w{i}x{k}" for k in range(100))) for i in range(20)])
     assert ngram_join.similar_groups(docs).where("doc_id = component_id").count() == 20
     assert max(sizes) == 20
+
+
+def test_keys_without_pairs_left_out_are_read_once(spark, monkeypatch):
+    sizes = []
+
+    def counted(df, label):
+        out = written(df, label)
+        if label == "mixed-keys":
+            sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(ngram_join, "written", counted)
+    halves = [" ".join(f"w{i}x{k}" for k in range(50)) for i in range(20)]
+    docs = documents(spark, [(i, f"{halves[i]} {halves[(i + 1) % 20]}") for i in range(20)])
+    assert ngram_join.similar_groups(docs).where("doc_id = component_id").count() == 20
+    assert sizes[0] > 0 and sizes[1:] == [0]

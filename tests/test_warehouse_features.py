@@ -9,8 +9,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from shopmarts import jobs
-from shopmarts.plans import affinity, lifetime, marts, publish, repair, reports, versions
+from shopmarts.plans import affinity, build, lifetime, marts, publish, repair, reports, versions
 from shopmarts.session import new_work_dir
+from shopmarts.sources.landing import read_landing
+from shopmarts.sources.schemas import CHANNEL_SCHEMA, LANDING_SCHEMAS
 from shopmarts.sources.store import TableStore
 
 
@@ -150,3 +152,37 @@ def test_daily_figures_count_ids_apart_from_the_sums(spark):
     assert figures == {20250101: (2, 2, 4, 9.0), 20250102: (1, 0, 4, 2.0), None: (1, 1, 2, 9.0)}
     # an Expand would repeat every line, with its amounts, for each kind of id
     assert "Expand" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def small_landing(spark):
+    """A folder of landing tables with repeated, unknown and missing orders, customers and products."""
+    early, late, placed = dt.datetime(2025, 3, 1), dt.datetime(2025, 8, 1), dt.datetime(2025, 2, 1)
+    orders = [("o1", "ann"), ("o1", "ann"), ("o2", "bob"), ("o3", None), ("o4", "eve")]
+    lines = [("o1", "p", "1", early), ("o1", "p", "2", late), ("o1", "q", "3", late), ("o2", "p", "x", early), ("o2", None, "1", late), ("o3", "?", "4", early), ("o4", "q", "5", early), ("o5", "p", "6", late), (None, "p", "7", None), ("o4", "p", "8", None)]
+    tables = {
+        "lnd_orders": [(o, c, "paid", "9", placed, placed.date(), "web", early, "s", None) for o, c in orders],
+        "lnd_order_items": [(str(i), o, p, n, "10", "1", at, "s") for i, (o, p, n, at) in enumerate(lines)],
+        "lnd_customers": [(c, "n", "n", "e", segment, "x", "y", placed.date(), early, "s") for c, segment in [("ann", "gold"), ("ann", "new"), ("bob", None)]],
+        "lnd_products": [(p, "s", "n", "c", "d", cost, "9", "x", early, "s") for p, cost in [("p", "3"), ("q", "4"), ("q", "5")]],
+        "lnd_suppliers": [("x", "n", "c", "e", early, "s")],
+    }
+    folder = new_work_dir(spark, "small-landing")
+    for name, some in tables.items():
+        spark.createDataFrame(some, LANDING_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    spark.createDataFrame([("web", "Web", "digital")], CHANNEL_SCHEMA).write.parquet(f"{folder}/channel_lookup.parquet")
+    return folder
+
+
+def test_the_sales_summary_shuffles_lines_by_product_order_and_result_only(spark):
+    tables = build.build_all(spark, read_landing(spark, small_landing(spark)), jobs.DEFAULT_PARAMS)
+    got, params = tables["mart_sales_summary"], jobs.DEFAULT_PARAMS
+    assert rows(got) == rows(marts.sales_summary(tables["fact_order_items"], tables["dim_customer"], params.run_ts))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if no table were small
+    try:
+        plan = got.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert plan.count("Exchange hashpartitioning(date_key") == 1  # groups are gathered once, not by order first
+    assert plan.count("Exchange hashpartitioning(customer_id") == 2  # the order headers and the customers

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from shopmarts import jobs
+from shopmarts.operators.upsert import upsert
 from shopmarts.plans import affinity, build, lifetime, marts, publish, repair, reports, versions
 from shopmarts.session import new_work_dir
 from shopmarts.sources.landing import read_landing
@@ -186,3 +187,11 @@ def test_the_sales_summary_shuffles_lines_by_product_order_and_result_only(spark
         spark.conf.set(limit, before)
     assert plan.count("Exchange hashpartitioning(date_key") == 1  # groups are gathered once, not by order first
     assert plan.count("Exchange hashpartitioning(customer_id") == 2  # the order headers and the customers
+
+
+def test_later_sales_groups_replace_those_of_the_same_grain(spark):
+    folder = small_landing(spark)
+    tables = build.build_all(spark, read_landing(spark, folder), jobs.DEFAULT_PARAMS)
+    fact, cut = tables["fact_order_items"], F.lit(jobs.FIRST_RUN_CUTOFF).cast("timestamp_ntz")
+    before, after = (marts.sales_summary(fact.where(some), tables["dim_customer"], jobs.DEFAULT_PARAMS.run_ts) for some in (F.col("_loaded_at") <= cut, F.col("_loaded_at") > cut))
+    assert rows(jobs.upsert_composite_key(spark, folder)) == rows(upsert(before, after, marts.SALES_GRAIN))

@@ -195,3 +195,17 @@ def test_later_sales_groups_replace_those_of_the_same_grain(spark):
     fact, cut = tables["fact_order_items"], F.lit(jobs.FIRST_RUN_CUTOFF).cast("timestamp_ntz")
     before, after = (marts.sales_summary(fact.where(some), tables["dim_customer"], jobs.DEFAULT_PARAMS.run_ts) for some in (F.col("_loaded_at") <= cut, F.col("_loaded_at") > cut))
     assert rows(jobs.upsert_composite_key(spark, folder)) == rows(upsert(before, after, marts.SALES_GRAIN))
+
+
+def test_sales_of_a_fact_are_shuffled_by_customer_and_group_only(spark):
+    tables = build.build_all(spark, read_landing(spark, small_landing(spark)), jobs.DEFAULT_PARAMS)
+    fact = TableStore(spark, new_work_dir(spark, "fact")).write("fact_order_items", tables["fact_order_items"])
+    customers = spark.createDataFrame([("ann", "gold"), ("ann", "new"), ("bob", None)], "customer_id string, segment string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if no table were small
+    try:
+        plan = marts.sales_summary(fact, customers, jobs.DEFAULT_PARAMS.run_ts)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert plan.count("Exchange hashpartitioning") == 3  # facts and customers by customer, then their rows by group
